@@ -9,14 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velozone.functions.months import month_of, parse_local_time, trip_file_month
+from velozone.operators import approx
 from velozone.operators import businesses as biz
+from velozone.operators import graphs
+from velozone.operators import learning as learn
+from velozone.operators import quality as qual
 from velozone.operators import geometry as geo
 from velozone.operators import reports as rep
 from velozone.operators import spatial as sp
 from velozone.operators import statistics as st
 from velozone.operators import visits as vis
+from velozone.plans import jobs
 from velozone.plans.layers import Layers
-from velozone.settings import SEARCH_LIMIT, SEARCH_RADIUS_M
+from velozone.session import new_run_dir
+from velozone.sinks.tables import read_back, replace_table
+from velozone.settings import KNOWN_ZONE_MAX, KNOWN_ZONE_MIN, SEARCH_LIMIT, SEARCH_RADIUS_M
+from velozone.sources import csv_text as csvt
 from velozone.sources import trips
 from velozone.sources.zones import ingest_zones
 
@@ -106,7 +115,9 @@ def reproject_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_zone_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Layers(spark, tables_dir).zones
+    """Zone table in longitude/latitude, stored (replacing any earlier one) and read back."""
+    wh = jobs.Warehouse(new_run_dir(spark, "zones"))
+    return jobs.prepare_zone_table(spark, Layers(spark, tables_dir).inputs.zone_shapes, wh)
 
 
 def zone_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +133,10 @@ def zone_wkt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geo.zone_geojson(Layers(spark, tables_dir).zones)
+    """GeoJSON zone geometries, written ordered by zone id and read back."""
+    path = new_run_dir(spark, "zone_geojson")
+    replace_table(geo.zone_geojson(Layers(spark, tables_dir).zones), path, sort_by=["zone_id"])
+    return read_back(spark, path).orderBy("zone_id")
 
 
 def zone_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,7 +251,10 @@ def flatten_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_business_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Layers(spark, tables_dir).businesses
+    """Business table from saved search responses, stored with a point column and read back."""
+    wh = jobs.Warehouse(new_run_dir(spark, "businesses"))
+    stored = jobs.prepare_business_table(spark, Layers(spark, tables_dir).inputs.search_responses, wh)
+    return stored.drop("geometry")
 
 
 def nearest_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,4 +297,208 @@ def demand_coverage_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def venue_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Layers(spark, tables_dir).venues
+    """Latest version of every business, merged into a fresh stored directory table."""
+    root = new_run_dir(spark, "venues")
+    return jobs.merge_venue_directory(spark, Layers(spark, tables_dir).inputs.venue_directory, root)
+
+
+# ---------------------------------------------------------------- quality
+
+def _split_by_reason(spark: SparkSession, checked: DataFrame, label: str) -> DataFrame:
+    """Store valid rows and quarantined rows (with reason) as two tables; return every row's verdict.
+
+    The checked rows are stored once, and both tables and the verdicts read
+    that copy, so each row lands in exactly one table.
+    """
+    root = new_run_dir(spark, label)
+    replace_table(checked, f"{root}/checked")
+    stored = spark.read.parquet(f"{root}/checked")
+    replace_table(stored.where(F.col("reason").isNull()).drop("reason"), f"{root}/clean")
+    replace_table(stored.where(F.col("reason").isNotNull()), f"{root}/quarantine")
+    return stored.select("source_file", "line_no", "reason")
+
+
+def late_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Layers(spark, tables_dir).inputs
+    timed = (i.taxi_point_rows.select("source_file", "line_no", F.col("pickup_datetime").alias("row_time"))
+             .unionByName(i.taxi_zone_rows.select("source_file", "line_no", F.col("pickup_datetime").alias("row_time")))
+             .unionByName(i.fhv_pickup_rows.select("source_file", "line_no", F.col("pickup_date").alias("row_time"))))
+    return qual.late_trip_rows(timed)
+
+
+def duplicate_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Layers(spark, tables_dir).inputs
+    parts = [qual.duplicate_trip_rows(getattr(i, t).select("source_file", "line_no"), t)
+             for t in ("taxi_point_rows", "taxi_zone_rows", "fhv_pickup_rows", "bike_rides")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def trip_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinate-era trips with their first failed rule; clean and quarantined rows are stored apart."""
+    checked = qual.coord_trip_reasons(Layers(spark, tables_dir).inputs.taxi_point_rows)
+    return _split_by_reason(spark, checked, "trip_quarantine")
+
+
+def bike_ride_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bike rides with their first failed rule; clean and quarantined rides are stored apart."""
+    checked = qual.bike_ride_reasons(Layers(spark, tables_dir).inputs.bike_rides)
+    return _split_by_reason(spark, checked, "ride_quarantine")
+
+
+# ---------------------------------------------------------------- raw files
+
+def scan_trip_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csvt.scan_trip_csv(Layers(spark, tables_dir).inputs.trip_file_lines)
+
+
+def select_archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csvt.select_archive_members(Layers(spark, tables_dir).inputs.trip_file_lines)
+
+
+def extract_trip_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the used archive members; each member is also written as its own CSV file."""
+    extracted = csvt.extract_trip_archives(Layers(spark, tables_dir).inputs.trip_file_lines)
+    csvt.write_members(extracted, new_run_dir(spark, "members"))
+    return extracted
+
+
+def profile_csv_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csvt.profile_csv_schemas(Layers(spark, tables_dir).inputs.trip_file_lines)
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csvt.schema_drift_report(Layers(spark, tables_dir).inputs.trip_file_lines)
+
+
+def trip_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csvt.trip_file_inventory(Layers(spark, tables_dir).inputs.trip_file_lines)
+
+
+# ---------------------------------------------------------------- approximations
+
+def approx_grid_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_grid_cells(Layers(spark, tables_dir).grid_visits)
+
+
+def approx_trip_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = Layers(spark, tables_dir).inputs.taxi_zone_rows
+    trips_ = trips.distinct_trips(rows.select("source_file", "line_no", "trip_distance")) \
+        .where(F.col("trip_distance").isNotNull() & ~F.isnan("trip_distance") & (F.col("trip_distance") >= 0)) \
+        .select(trip_file_month("source_file").alias("month"), "trip_distance")
+    return approx.approx_quantiles(trips_, "month", "trip_distance", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def approx_ride_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rides = Layers(spark, tables_dir).inputs.bike_rides
+    cols = trips.distinct_trips(rides.select("source_file", "line_no", "starttime", "tripduration"))
+    valid = cols.select(month_of(parse_local_time("starttime")).alias("month"), "tripduration") \
+        .where(F.col("month").isNotNull() & F.col("tripduration").isNotNull())
+    return approx.approx_quantiles(valid, "month", "tripduration", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+
+
+def approx_pickup_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = Layers(spark, tables_dir).inputs.taxi_zone_rows
+    pickups = trips.distinct_trips(rows.select("source_file", "line_no", "pu_location_id")) \
+        .where(F.col("pu_location_id").isNotNull()).select(F.col("pu_location_id").alias("zone_id"))
+    return approx.approx_pickup_heavy_hitters(pickups)
+
+
+# ---------------------------------------------------------------- graphs and models
+
+def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    od = vis.zone_od_matrix(Layers(spark, tables_dir).zone_trips)
+    edges = od.groupBy(F.col("pickup_zone_id").alias("src"), F.col("dropoff_zone_id").alias("dst")) \
+        .agg(F.sum("trips").cast("double").alias("weight"))
+    nodes = spark.range(KNOWN_ZONE_MIN, KNOWN_ZONE_MAX + 1).select(F.col("id").cast("int").alias("node"))
+    ranks = graphs.pagerank(edges, nodes)
+    return ranks.select(F.col("node").alias("zone_id"), "score")
+
+
+def station_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bikes = Layers(spark, tables_dir).bike_trips
+    nodes = bikes.select(F.col("start_id").alias("node")).unionByName(bikes.select(F.col("end_id").alias("node"))) \
+        .where(F.col("node").isNotNull()).distinct()
+    edges = bikes.where(F.col("start_id").isNotNull() & F.col("end_id").isNotNull()) \
+        .select(F.col("start_id").alias("a"), F.col("end_id").alias("b")).distinct()
+    comps = graphs.connected_components(edges, nodes)
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comps.join(sizes, "component").select(F.col("node").alias("station_id"), "component", "size")
+
+
+def zone_demand_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    profile = vis.zone_hour_profile(Layers(spark, tables_dir).inputs.taxi_zone_rows)
+    return learn.zone_demand_clusters(learn.hour_of_week_profiles(profile))
+
+
+def bike_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = Layers(spark, tables_dir)
+    totals = st.zone_month_totals(layers.taxi_zone_months, layers.bike_zone_months)
+    return learn.bike_demand_model(totals, layers.business_zone_stats)
+
+
+
+# ---------------------------------------------------------------- stored layers
+
+def _refreshed(spark: SparkSession, tables_dir: str, label: str) -> tuple[DataFrame, "jobs.Warehouse"]:
+    wh = jobs.Warehouse(new_run_dir(spark, label))
+    return jobs.refresh_all_layers(spark, Layers(spark, tables_dir).inputs, wh), wh
+
+
+def reduce_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the trip reduction and list its four stored staging tables with their row counts."""
+    wh = jobs.Warehouse(new_run_dir(spark, "reduce"))
+    paths = jobs.reduce_trip_files(spark, Layers(spark, tables_dir).inputs, wh)
+    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+             for n, p in paths.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def build_zone_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone statistics computed through every stored intermediate table."""
+    wh = jobs.Warehouse(new_run_dir(spark, "zone_statistics"))
+    inputs = Layers(spark, tables_dir).inputs
+    jobs.prepare_zone_table(spark, inputs.zone_shapes, wh)
+    jobs.prepare_business_table(spark, inputs.search_responses, wh)
+    jobs.reduce_trip_files(spark, inputs, wh)
+    return jobs.build_zone_statistics(spark, wh)
+
+
+def refresh_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One full rebuild from raw inputs to the published per-zone table."""
+    return _refreshed(spark, tables_dir, "refresh")[0]
+
+
+def read_published_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored per-zone table as published, read back with its declared types."""
+    _, wh = _refreshed(spark, tables_dir, "published")
+    return jobs.read_published_zone_stats(spark, wh)
+
+
+def publish_dashboard_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map-layer rows with top-15 ranks, built only from the stored published tables."""
+    _, wh = _refreshed(spark, tables_dir, "dashboard")
+    return jobs.publish_dashboard_data(spark, wh)
+
+
+def write_staging_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the four staging tables and confirm each reads back unchanged."""
+    wh = jobs.Warehouse(new_run_dir(spark, "staging"))
+    return jobs.write_staging_tables(spark, Layers(spark, tables_dir).inputs, wh)
+
+
+def write_geometry_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the zone and business tables; return the zone table read back."""
+    wh = jobs.Warehouse(new_run_dir(spark, "geometry"))
+    return jobs.write_geometry_tables(spark, Layers(spark, tables_dir).inputs, wh)
+
+
+def replace_layer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the stored monthly taxi table as a whole, partitioned by month, and read it back."""
+    path = new_run_dir(spark, "taxi_zone_months")
+    return jobs.replace_layer_table(spark, Layers(spark, tables_dir).taxi_zone_months, path)
