@@ -41,14 +41,32 @@ def any_file_month(source_file) -> Column:
     return F.when(taxi != "", taxi).otherwise(bike_file_month(source_file))
 
 
+# Text shape of each known layout, so a value is parsed once with the one layout it can fit.
+_FORMAT_SHAPES = {
+    "M/d/yyyy H:mm:ss": r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}$",
+    "M/d/yyyy H:mm": r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$",
+    "yyyy-MM-dd HH:mm:ss": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
+    "yyyy-MM-dd HH:mm:ss.SSSSSS": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}$",
+}
+
+
 def parse_local_time(text, formats=BIKE_TIME_FORMATS) -> Column:
     """Parse wall-clock text in any of ``formats``; anything else (impossible dates too) gives null.
 
     The result is a ``timestamp_ntz``.  Parsing is strict, so ``2/30/2015`` or
-    ``24:10:99`` never roll over into another day.
+    ``24:10:99`` never roll over into another day.  For the known layouts a
+    cheap shape test picks the one layout to try, so failed parses (which
+    are costly) are avoided.
     """
     c = F.trim(_col(text))
-    parsed = F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats])
+    if all(f in _FORMAT_SHAPES for f in formats):
+        parsed = None
+        for fmt in formats:
+            attempt = F.try_to_timestamp(c, F.lit(fmt))
+            parsed = (F.when(c.rlike(_FORMAT_SHAPES[fmt]), attempt) if parsed is None
+                      else parsed.when(c.rlike(_FORMAT_SHAPES[fmt]), attempt))
+    else:
+        parsed = F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats])
     return parsed.cast("timestamp_ntz")
 
 

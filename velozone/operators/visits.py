@@ -118,14 +118,23 @@ def bike_endpoints(bike_trips: DataFrame) -> DataFrame:
     )))
 
 
+def station_positions(bike_trips: DataFrame) -> DataFrame:
+    """Start and end station of each ride as rows of (station_id, latitude, longitude)."""
+    return bike_trips.select(F.inline(F.array(
+        F.struct(F.col("start_id").alias("station_id"), F.col("start_latitude").alias("latitude"),
+                 F.col("start_longitude").alias("longitude")),
+        F.struct(F.col("end_id").alias("station_id"), F.col("end_latitude").alias("latitude"),
+                 F.col("end_longitude").alias("longitude")),
+    )))
+
+
 def stations(bike_trips: DataFrame, extent=DEFAULT_EXTENT) -> DataFrame:
     """Distinct in-box ``(station_id, latitude, longitude)`` over both ends.
 
     Repeated deliveries cannot change a distinct set, so this accepts raw ride
     columns as well as de-duplicated trips and needs only one shuffle.
     """
-    ends = filter_extent(bike_endpoints(bike_trips), extent)
-    return ends.select("station_id", "latitude", "longitude").distinct()
+    return filter_extent(station_positions(bike_trips), extent).distinct()
 
 
 def station_visits(bike_trips: DataFrame) -> DataFrame:

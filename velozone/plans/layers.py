@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velozone.operators import businesses as biz
 from velozone.operators import geometry as geo
@@ -47,7 +48,11 @@ class Layers:
 
     @cached_property
     def stations(self) -> DataFrame:
-        return vis.stations(trips.bike_trip_columns(self.inputs.bike_rides), self.extent)
+        rides = self.inputs.bike_rides.select(
+            F.col("start_station_id").alias("start_id"), F.col("start_station_latitude").alias("start_latitude"),
+            F.col("start_station_longitude").alias("start_longitude"), F.col("end_station_id").alias("end_id"),
+            F.col("end_station_latitude").alias("end_latitude"), F.col("end_station_longitude").alias("end_longitude"))
+        return vis.stations(rides, self.extent)
 
     @cached_property
     def station_visits(self) -> DataFrame:

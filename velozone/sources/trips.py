@@ -21,11 +21,14 @@ TRIP_KEY = ["source_file", "line_no"]
 def distinct_trips(rows: DataFrame) -> DataFrame:
     """One row per ``(source_file, line_no)``.
 
-    Copies are identical, so which one survives does not matter.  The shuffle
-    is keyed on both columns, so a file holding a large share of all rows is
-    still spread over many tasks.
+    Rows equal in ``(source_file, line_no)`` are identical copies, so a
+    ``distinct`` over the projected columns keeps exactly one row per trip.
+    It plans as a hash aggregate with no buffers (``dropDuplicates`` would
+    carry the other columns through sort-based ``first`` aggregates), and
+    its shuffle hashes all columns, so a file holding a large share of all
+    rows is still spread over many tasks.
     """
-    return rows.dropDuplicates(TRIP_KEY)
+    return rows.distinct()
 
 
 def ingest_coord_trips(taxi_point_rows: DataFrame, last_month: str = COORD_ERA_END) -> DataFrame:
