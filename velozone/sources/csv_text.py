@@ -162,7 +162,12 @@ def profile_csv_schemas(lines: DataFrame) -> DataFrame:
         F.bool_and(is_ts).alias("all_ts"))
     kind = (F.when(F.col("all_int"), "int").when(F.col("all_num"), "double")
             .when(F.col("all_ts"), "timestamp").otherwise("string"))
-    out = headers.join(flags, ["archive", "path", "position"], "left")
+    # Plain files have no archive: match it null-safely.
+    f = flags.select(F.col("archive").alias("f_archive"), F.col("path").alias("f_path"),
+                     F.col("position").alias("f_position"), "all_int", "all_num", "all_ts")
+    cond = (headers["archive"].eqNullSafe(f["f_archive"]) & (headers["path"] == f["f_path"])
+            & (headers["position"] == f["f_position"]))
+    out = headers.join(f, cond, "left")
     return out.select("archive", "path", F.col("position").cast("int").alias("position"), "name",
                       F.coalesce(kind, F.lit("string")).alias("type"))
 
