@@ -92,7 +92,7 @@ def test_bike_demand_model_beats_mean_on_held_out_rows(spark, sf_mid):
 
 def test_approximations_within_their_bounds(spark, sf_mid):
     grid = catalog.grid_visits(spark, sf_mid)
-    est = {r.month: r.cells for r in approx.approx_grid_cells(grid).collect()}
+    est = {r.month: r.cells for r in catalog.approx_grid_cells(spark, sf_mid).collect()}
     exact = {r.month: r["count"] for r in grid.groupBy("month").count().collect()}
     assert est.keys() == exact.keys()
     assert all(abs(est[m] - exact[m]) <= 0.05 * exact[m] for m in exact)

@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_grid_cells(grid_visits_df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of occupied grid points per month (relative standard deviation ``rsd``)."""
-    return grid_visits_df.groupBy("month").agg(
+def approx_grid_cells(snapped_ends: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated number of occupied grid points per month (relative standard deviation ``rsd``).
+
+    ``snapped_ends``: ``month, longitude, latitude`` of in-box trip ends after
+    snapping.  Repeated rows cannot change a distinct count, so raw ends go
+    straight into per-task HyperLogLog sketches; only sketches are shuffled.
+    """
+    return snapped_ends.groupBy("month").agg(
         F.approx_count_distinct(F.struct("longitude", "latitude"), rsd).cast("long").alias("cells"))
 
 

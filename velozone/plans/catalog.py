@@ -24,7 +24,8 @@ from velozone.plans import jobs
 from velozone.plans.layers import Layers
 from velozone.session import new_run_dir
 from velozone.sinks.tables import read_back, replace_table
-from velozone.settings import KNOWN_ZONE_MAX, KNOWN_ZONE_MIN, SEARCH_LIMIT, SEARCH_RADIUS_M
+from velozone.settings import (COORD_ERA_END, GRID_DECIMALS, KNOWN_ZONE_MAX, KNOWN_ZONE_MIN, SEARCH_LIMIT,
+                               SEARCH_RADIUS_M)
 from velozone.sources import csv_text as csvt
 from velozone.sources import trips
 from velozone.sources.zones import ingest_zones
@@ -380,7 +381,14 @@ def trip_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- approximations
 
 def approx_grid_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_grid_cells(Layers(spark, tables_dir).grid_visits)
+    rows = Layers(spark, tables_dir).inputs.taxi_point_rows.select(
+        "source_file", "line_no", trip_file_month("source_file").alias("month"),
+        "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude") \
+        .where(F.col("month") <= COORD_ERA_END)
+    ends = vis.filter_extent(vis.coord_endpoints(rows))
+    snapped = ends.select("month", F.round("longitude", GRID_DECIMALS).alias("longitude"),
+                          F.round("latitude", GRID_DECIMALS).alias("latitude"))
+    return approx.approx_grid_cells(snapped)
 
 
 def approx_trip_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

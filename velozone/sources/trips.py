@@ -92,5 +92,5 @@ def trip_file_months(taxi_point_rows: DataFrame, taxi_zone_rows: DataFrame,
             .unionByName(fhv_pickup_rows.select("source_file", "line_no"))
             .withColumn("month", trip_file_month("source_file")))
     bike = bike_rides.select("source_file", "line_no").withColumn("month", bike_file_month("source_file"))
-    lines = taxi.unionByName(bike).dropDuplicates(["source_file", "line_no"])
+    lines = taxi.unionByName(bike).distinct()
     return lines.groupBy("source_file", "month").agg(F.count(F.lit(1)).alias("rows"))
