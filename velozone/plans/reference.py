@@ -37,6 +37,7 @@ QUERY_SQL = {
     "prepare_business_table": "business_table",
     "venue_latest_versions": "venue_latest_versions",
     "trip_file_months": "trip_file_months",
+    "scan_trip_csv": "zone_era_csv_rows",
 }
 
 
