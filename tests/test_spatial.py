@@ -149,3 +149,19 @@ def test_zone_adjacency_needs_a_shared_segment(spark):
     ]
     got = {(r.zone_a, r.zone_b): r.shared_vertices for r in sp.zone_adjacency(_zones(spark, rows), cell=4.0).collect()}
     assert got == {(1, 2): 2, (1, 4): 1}
+
+
+def test_station_walk_coverage_matches_brute_force(spark):
+    zones = _zones(spark, [(1, [[_ring((-73.95, 40.70), (-73.94, 40.70), (-73.94, 40.71), (-73.95, 40.71))]])])
+    stations = spark.createDataFrame([(1, 40.705, -73.945), (2, 40.7001, -73.9499), (None, 40.705, -73.94)],
+                                     "station_id int, latitude double, longitude double")
+    got = sp.station_walk_coverage(zones, stations, walk_m=300.0).first()
+    pts = [(round(-73.95 + i * 0.001, 3), round(40.70 + j * 0.001, 3)) for i in range(1, 10) for j in range(1, 10)]
+
+    def hav(lat1, lon1, lat2, lon2):
+        p1, p2 = math.radians(lat1), math.radians(lat2)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
+        return 2 * 6371008.8 * math.asin(math.sqrt(h))
+    covered = [p for p in pts if any(hav(p[1], p[0], la, lo) <= 300 for la, lo in [(40.705, -73.945), (40.7001, -73.9499)])]
+    assert (got.grid_points, got.covered_points) == (len(pts), len(covered))
+    assert got.coverage == pytest.approx(len(covered) / len(pts))

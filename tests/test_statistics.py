@@ -87,3 +87,23 @@ def test_top_zones_and_gap_ranking(spark):
     gap = {r.zone_id: r.gap_rank for r in rep.demand_coverage_gap(stats).collect()}
     zero = sorted([i for i in range(1, 21) if i % 3 == 0], key=lambda i: (-(100 - i) if i != 3 else 1, i))
     assert sorted(gap, key=gap.get)[:len(zero)] == zero
+
+
+def test_neighbour_smoothing_averages_over_shared_boundaries(spark):
+    stats = spark.createDataFrame([(1, 10, 0, 0), (2, 20, 4, 1), (3, 30, 8, 2)],
+                                  "zone_id int, taxi_visits bigint, bike_visits bigint, bike_stations bigint")
+    adj = spark.createDataFrame([(1, 2, 2), (2, 3, 3)], "zone_a int, zone_b int, shared_vertices bigint")
+    out = {r.zone_id: r for r in rep.zone_neighbour_smoothing(stats, adj).collect()}
+    assert (out[1].neighbours, out[1].smoothed_taxi_visits) == (1, 15.0)
+    assert (out[2].neighbours, out[2].smoothed_taxi_visits, out[2].smoothed_bike_visits) == (2, 20.0, 4.0)
+    assert out[3].smoothed_bike_stations == 1.5
+
+
+def test_zone_stats_can_total_bike_months_on_their_own(spark):
+    zones = spark.createDataFrame([(1, "A", "X")], "zone_id int, zone_name string, borough string")
+    taxi = spark.createDataFrame([("2019-01", 1, 10)], "month string, zone_id int, visits bigint")
+    bike = spark.createDataFrame([("2019-01", 1, 2, 3), ("2019-03", 1, 9, 100)],
+                                 "month string, zone_id int, stations bigint, visits bigint")
+    biz = spark.createDataFrame([], "zone_id int, avg_rating double, sum_reviews bigint, weighted_sum_reviews double")
+    row = st.zone_stats(zones, st.align_zone_months(taxi, bike), biz, bike_months=bike).first()
+    assert (row.taxi_visits, row.bike_visits, row.bike_stations) == (10, 103, 9)

@@ -219,3 +219,44 @@ def zone_adjacency(zones: DataFrame, cell: float = 2000.0, tolerance: float = 1e
         .groupBy("zone_a", "zone_b").agg(F.count(F.lit(1)).alias("shared_vertices"))
     return touching.join(shared, ["zone_a", "zone_b"], "left") \
         .select("zone_a", "zone_b", F.coalesce("shared_vertices", F.lit(0)).cast("long").alias("shared_vertices"))
+
+
+def zone_grid_points(zones: DataFrame, step_deg: float = 0.001, **pip_kwargs) -> DataFrame:
+    """The points of a regular ``step_deg`` grid that lie strictly inside each zone.
+
+    Candidates come from each zone's bounding box, so their number is bounded
+    by the zones' area at this resolution, not by any trip volume.
+    """
+    xs = F.transform(F.flatten(F.flatten("geometry")), lambda v: v["x"])
+    ys = F.transform(F.flatten(F.flatten("geometry")), lambda v: v["y"])
+    boxes = zones.select(F.ceil(F.array_min(xs) / step_deg).cast("long").alias("i0"),
+                         F.floor(F.array_max(xs) / step_deg).cast("long").alias("i1"),
+                         F.ceil(F.array_min(ys) / step_deg).cast("long").alias("j0"),
+                         F.floor(F.array_max(ys) / step_deg).cast("long").alias("j1"))
+    decimals = max(0, -int(math.floor(math.log10(step_deg))))
+    cand = boxes.select(F.explode(F.sequence("i0", "i1")).alias("i"), "j0", "j1") \
+        .select("i", F.explode(F.sequence("j0", "j1")).alias("j")) \
+        .select(F.round(F.col("i") * step_deg, decimals).alias("longitude"),
+                F.round(F.col("j") * step_deg, decimals).alias("latitude")).distinct()
+    return points_in_zones(cand, zones, **pip_kwargs)
+
+
+def station_walk_coverage(zones: DataFrame, stations_df: DataFrame, walk_m: float = 300.0,
+                          step_deg: float = 0.001) -> DataFrame:
+    """Share of each zone's grid points within ``walk_m`` metres of a bike station.
+
+    Stations are the centres of the radius join (their cells are few), grid
+    points the targets; a point near several stations counts once.
+    """
+    points = zone_grid_points(zones, step_deg)
+    targets = points.select(F.concat_ws(",", F.col("longitude").cast("string"), F.col("latitude").cast("string"))
+                            .alias("point_id"), "longitude", "latitude").distinct()
+    centres = stations_df.where(F.col("station_id").isNotNull()).select(
+        F.concat_ws(",", F.col("station_id").cast("string"), F.col("latitude").cast("string"),
+                    F.col("longitude").cast("string")).alias("station_key"), "latitude", "longitude").distinct()
+    near = within_radius(centres, targets, walk_m, key="station_key", target_id="point_id", decimals=None)
+    covered = near.select("longitude", "latitude").distinct().withColumn("covered", F.lit(1))
+    per_zone = points.join(covered, ["longitude", "latitude"], "left").groupBy("zone_id").agg(
+        F.count(F.lit(1)).alias("grid_points"), F.count("covered").alias("covered_points"))
+    return per_zone.select("zone_id", "grid_points", "covered_points",
+                           (F.col("covered_points") / F.col("grid_points")).alias("coverage"))

@@ -100,15 +100,25 @@ ZONE_STATS_COLUMNS = ["zone_id", "zone_name", "borough", "taxi_visits", "bike_vi
                       "business_avg_rating", "business_sum_reviews", "business_weighted_sum_reviews"]
 
 
-def zone_stats(zones: DataFrame, aligned: DataFrame, business_stats: DataFrame) -> DataFrame:
+def zone_stats(zones: DataFrame, aligned: DataFrame, business_stats: DataFrame,
+               bike_months: DataFrame | None = None) -> DataFrame:
     """One row per zone: all-time taxi and bike visits, peak bike stations, business metrics.
 
-    Trip metrics default to 0; business metrics stay null for zones without
+    ``aligned`` holds bike statistics attached to taxi zone-months, so bike
+    months without a taxi row do not count.  Passing ``bike_months`` instead
+    totals bike visits and stations from the bike table on its own.  Trip
+    metrics default to 0; business metrics stay null for zones without
     businesses.  Ordered by zone id.
     """
-    totals = aligned.groupBy("zone_id").agg(
-        F.sum("taxi_visits").alias("taxi_visits"), F.sum("bike_visits").alias("bike_visits"),
-        F.max("bike_stations").alias("bike_stations"))
+    if bike_months is None:
+        totals = aligned.groupBy("zone_id").agg(
+            F.sum("taxi_visits").alias("taxi_visits"), F.sum("bike_visits").alias("bike_visits"),
+            F.max("bike_stations").alias("bike_stations"))
+    else:
+        taxi = aligned.groupBy("zone_id").agg(F.sum("taxi_visits").alias("taxi_visits"))
+        bike = bike_months.groupBy("zone_id").agg(F.sum("visits").alias("bike_visits"),
+                                                  F.max("stations").alias("bike_stations"))
+        totals = taxi.join(bike, "zone_id", "full")
     facts = business_stats.select("zone_id", F.col("avg_rating").alias("business_avg_rating"),
                                   F.col("sum_reviews").alias("business_sum_reviews"),
                                   F.col("weighted_sum_reviews").alias("business_weighted_sum_reviews"))

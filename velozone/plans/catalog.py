@@ -510,3 +510,18 @@ def replace_layer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the stored monthly taxi table as a whole, partitioned by month, and read it back."""
     path = new_run_dir(spark, "taxi_zone_months")
     return jobs.replace_layer_table(spark, Layers(spark, tables_dir).taxi_zone_months, path)
+
+
+# ---------------------------------------------------------------- coverage
+
+def zone_neighbour_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone metrics beside their mean over the zone and its boundary neighbours."""
+    layers = Layers(spark, tables_dir)
+    projected = ingest_zones(layers.inputs.zone_shapes).select("zone_id", F.col("rings").alias("geometry"))
+    return rep.zone_neighbour_smoothing(layers.zone_stats, sp.zone_adjacency(projected))
+
+
+def station_walk_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each zone's 0.001-degree grid points within 300 m of a bike station."""
+    layers = Layers(spark, tables_dir)
+    return sp.station_walk_coverage(layers.zones, layers.stations)

@@ -145,3 +145,24 @@ def upsert_by_key(table: VersionedTable, updates: DataFrame, key: list[str], ver
         merged = kept.unionByName(updates.select(*current.columns))
     table.write(version, merged)
     return table.read(version)
+
+
+def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict,
+                       column_types: str | None = None, num_partitions: int | None = None) -> None:
+    """Replace a relational table through Spark's JDBC writer.
+
+    ``column_types`` declares SQL types for the created table (for example a
+    geometry column as ``TEXT`` holding WKT); ``num_partitions`` caps the
+    number of concurrent connections.
+    """
+    writer = df.write.mode("overwrite")
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    if num_partitions:
+        writer = writer.option("numPartitions", num_partitions)
+    writer.jdbc(url, table, properties=properties)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict) -> DataFrame:
+    """Read a relational table back through JDBC."""
+    return spark.read.jdbc(url, table, properties=properties)
