@@ -7,7 +7,7 @@ quantiles), so no group is gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,10 +34,9 @@ def approx_pickup_heavy_hitters(pickup_zones: DataFrame, share: float = 0.01) ->
     """Zones that take more than ``share`` of all pickups, in one pass over the trips.
 
     Counts are aggregated per zone with map-side combining; the total comes
-    from the aggregated rows (one per zone), not from a second scan, and
-    reaches every row through a one-row broadcast.
+    from a window over the aggregated rows (one per zone id), not from a
+    second scan of the trips.
     """
     counts = pickup_zones.groupBy("zone_id").agg(F.count(F.lit(1)).alias("pickups"))
-    total = counts.agg(F.sum("pickups").alias("_n")).withColumn("_k", F.lit(1))
-    return counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k") \
-        .where(F.col("pickups") > F.col("_n") * share).select("zone_id", "pickups")
+    total = F.sum("pickups").over(Window.partitionBy())
+    return counts.withColumn("_n", total).where(F.col("pickups") > F.col("_n") * share).select("zone_id", "pickups")
