@@ -142,7 +142,10 @@ def station_visits(bike_trips: DataFrame) -> DataFrame:
 
     No filter: a null month or station id forms its own group.
     """
-    return _count(bike_endpoints(bike_trips).select("month", "station_id"), ["month", "station_id"])
+    ends = bike_trips.select(F.inline(F.array(
+        F.struct(F.col("start_month").alias("month"), F.col("start_id").alias("station_id")),
+        F.struct(F.col("end_month").alias("month"), F.col("end_id").alias("station_id")))))
+    return _count(ends, ["month", "station_id"])
 
 
 def station_od_flows(bike_trips: DataFrame) -> DataFrame:

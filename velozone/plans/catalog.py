@@ -94,7 +94,7 @@ def zone_od_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_od_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vis.station_od_flows(Layers(spark, tables_dir).bike_trips)
+    return vis.station_od_flows(Layers(spark, tables_dir).bike_station_trips)
 
 
 def zone_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,7 +426,7 @@ def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bikes = Layers(spark, tables_dir).bike_trips
+    bikes = Layers(spark, tables_dir).bike_station_trips
     nodes = bikes.select(F.col("start_id").alias("node")).unionByName(bikes.select(F.col("end_id").alias("node"))) \
         .where(F.col("node").isNotNull()).distinct()
     edges = bikes.where(F.col("start_id").isNotNull() & F.col("end_id").isNotNull()) \

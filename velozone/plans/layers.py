@@ -54,9 +54,16 @@ class Layers:
             F.col("end_station_latitude").alias("end_latitude"), F.col("end_station_longitude").alias("end_longitude"))
         return vis.stations(rides, self.extent)
 
+    @cached_property
+    def bike_station_trips(self) -> DataFrame:
+        """Rides with months and station ids only, so the de-duplication shuffle carries no positions."""
+        cols = trips.bike_trip_columns(self.inputs.bike_rides).select(
+            "source_file", "line_no", "start_month", "end_month", "start_id", "end_id")
+        return trips.distinct_trips(cols)
+
     @cached_property
     def station_visits(self) -> DataFrame:
-        return vis.station_visits(self.bike_trips)
+        return vis.station_visits(self.bike_station_trips)
 
     @cached_property
     def grid_visits(self) -> DataFrame:
