@@ -426,7 +426,9 @@ def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bikes = Layers(spark, tables_dir).bike_station_trips
+    # Nodes and edges are distinct sets, which repeated deliveries cannot change: no trip de-duplication.
+    bikes = Layers(spark, tables_dir).inputs.bike_rides.select(
+        F.col("start_station_id").alias("start_id"), F.col("end_station_id").alias("end_id"))
     nodes = bikes.select(F.col("start_id").alias("node")).unionByName(bikes.select(F.col("end_id").alias("node"))) \
         .where(F.col("node").isNotNull()).distinct()
     edges = bikes.where(F.col("start_id").isNotNull() & F.col("end_id").isNotNull()) \
