@@ -34,26 +34,32 @@ from velozone.sources.zones import ingest_zones
 # ---------------------------------------------------------------- ingestion
 
 def ingest_bike_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bike rides once each, with a month for each end from its own timestamp and both stations."""
     return Layers(spark, tables_dir).bike_trips
 
 
 def ingest_coord_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinate-era taxi trips once each, with their file's month and both ends' coordinates."""
     return Layers(spark, tables_dir).coord_trips
 
 
 def ingest_pickup_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single-zone for-hire trips of 2015-2016 once each, with their file's month."""
     return Layers(spark, tables_dir).pickup_trips
 
 
 def ingest_zone_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone-era trips of every family from 2016-07 once each, with their file's month and both zone ids."""
     return Layers(spark, tables_dir).zone_trips
 
 
 def ingest_zones_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone features with key, name, borough and projected geometry as parts of rings."""
     return ingest_zones(Layers(spark, tables_dir).inputs.zone_shapes)
 
 
 def trip_file_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month each trip file stands for, from its name, and its number of distinct lines."""
     i = Layers(spark, tables_dir).inputs
     return trips.trip_file_months(i.taxi_point_rows, i.taxi_zone_rows, i.fhv_pickup_rows, i.bike_rides)
 
@@ -61,57 +67,70 @@ def trip_file_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- trip ends and visits
 
 def trip_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every zone-era and single-zone for-hire trip end, unfiltered."""
     return Layers(spark, tables_dir).trip_endpoints
 
 
 def filter_known_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip ends whose zone id is a known zone."""
     return vis.filter_known_zones(Layers(spark, tables_dir).trip_endpoints)
 
 
 def filter_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinate-era trip ends inside the zone map's bounding box."""
     layers = Layers(spark, tables_dir)
     return vis.filter_extent(vis.coord_endpoints(layers.coord_trips), layers.extent)
 
 
 def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct in-box bike station positions; a moved station gives one row per position."""
     return Layers(spark, tables_dir).stations
 
 
 def station_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bike visits per month and station: starts in the start month, ends in the end month."""
     return Layers(spark, tables_dir).station_visits
 
 
 def grid_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinate-era taxi visits per month and 0.001-degree grid point."""
     return Layers(spark, tables_dir).grid_visits
 
 
 def zone_id_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone-era taxi visits per month and known zone."""
     return Layers(spark, tables_dir).zone_id_visits
 
 
 def zone_od_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone-era trips per month between known pickup and dropoff zones."""
     return vis.zone_od_matrix(Layers(spark, tables_dir).zone_trips)
 
 
 def station_od_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bike rides per start month between start and end station."""
     return vis.station_od_flows(Layers(spark, tables_dir).bike_station_trips)
 
 
 def zone_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone-era pickups per zone, weekday and hour, to see when demand peaks."""
     return vis.zone_hour_profile(Layers(spark, tables_dir).inputs.taxi_zone_rows)
 
 
 def station_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last active month, active months and visits of every bike station."""
     return vis.station_activity_span(Layers(spark, tables_dir).station_visits)
 
 
 # ---------------------------------------------------------------- geometry
 
 def normalize_multipolygons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every zone as a multipolygon in projected units, with its counts of parts and holes."""
     return geo.normalize_multipolygons(Layers(spark, tables_dir).inputs.zone_shapes)
 
 
 def reproject_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every zone vertex converted from projected feet to longitude and latitude."""
     return geo.reproject_zones(Layers(spark, tables_dir).inputs.zone_shapes)
 
 
@@ -122,14 +141,17 @@ def prepare_zone_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area centroid of every zone in degrees: the search points for businesses and stations."""
     return Layers(spark, tables_dir).centroids
 
 
 def orient_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone geometries with shells clockwise and holes counter-clockwise."""
     return geo.orient_zones(Layers(spark, tables_dir).zones)
 
 
 def zone_wkt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone geometries as WKT text, the form a relational store loads."""
     return geo.zone_wkt(Layers(spark, tables_dir).zones)
 
 
@@ -141,22 +163,27 @@ def zone_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each published zone geometry wrapped as a GeoJSON Feature for the map layer."""
     return geo.zone_features(geo.zone_geojson(Layers(spark, tables_dir).zones))
 
 
 def zone_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounding box of all zones in degrees."""
     return geo.zone_extent(Layers(spark, tables_dir).zones)
 
 
 def extent_center(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Midpoint of the zones' bounding box, the map's default centre."""
     return geo.extent_center(geo.zone_extent(Layers(spark, tables_dir).zones))
 
 
 def zone_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display label of every zone: name, comma, borough."""
     return rep.zone_labels(Layers(spark, tables_dir).zones)
 
 
 def zone_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of zones sharing a boundary segment, for neighbourhood smoothing."""
     projected = ingest_zones(Layers(spark, tables_dir).inputs.zone_shapes).select(
         "zone_id", F.col("rings").alias("geometry"))
     return sp.zone_adjacency(projected)
@@ -165,68 +192,83 @@ def zone_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- spatial joins and statistics
 
 def points_in_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct snapped taxi point matched to each zone whose interior contains it."""
     layers = Layers(spark, tables_dir)
     points = layers.grid_visits.select("longitude", "latitude").distinct()
     return sp.points_in_zones(points, layers.zones)
 
 
 def station_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of zone and bike station whose position lies inside the zone."""
     return Layers(spark, tables_dir).station_zones
 
 
 def grid_zone_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid-point taxi visits summed per month and containing zone."""
     return Layers(spark, tables_dir).grid_zone_visits
 
 
 def taxi_zone_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly taxi visits per zone over both eras."""
     return Layers(spark, tables_dir).taxi_zone_months
 
 
 def station_visits_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly station visits with the zones of each station; unmapped stations drop out."""
     return Layers(spark, tables_dir).station_visits_by_zone
 
 
 def running_peak_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active bike stations per zone and month with their running maximum."""
     peaks = st.running_peak_stations(Layers(spark, tables_dir).station_visits_by_zone)
     return peaks.select("month", "zone_id", "active_stations", "peak_stations")
 
 
 def bike_zone_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly bike visits per zone with the peak of active stations so far."""
     return Layers(spark, tables_dir).bike_zone_months
 
 
 def business_zone_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating, total reviews and stars-weighted reviews of the businesses in each zone."""
     return Layers(spark, tables_dir).business_zone_stats
 
 
 def attach_zone_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every zone with its business metrics, null where it has none."""
     layers = Layers(spark, tables_dir)
     return st.attach_zone_facts(layers.zones, layers.business_zone_stats)
 
 
 def align_zone_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bike statistics attached to taxi zone-months; bike months without taxi rows are lost."""
     return Layers(spark, tables_dir).aligned_months
 
 
 def zone_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-zone table: all-time taxi visits, bike visits, peak stations and business metrics."""
     return Layers(spark, tables_dir).zone_stats
 
 
 def zone_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxi and bike visits per zone and month, each source totalled on its own."""
     layers = Layers(spark, tables_dir)
     return st.zone_month_totals(layers.taxi_zone_months, layers.bike_zone_months)
 
 
 def zone_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change of taxi visits per zone, to see where demand grows."""
     return st.zone_month_change(Layers(spark, tables_dir).taxi_zone_months)
 
 
 def borough_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxi visits by borough and month with borough, month and grand totals."""
     layers = Layers(spark, tables_dir)
     return st.borough_month_rollup(layers.taxi_zone_months, layers.zones)
 
 
 def moved_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station ids seen at several positions, with the number of zones they fall in."""
     layers = Layers(spark, tables_dir)
     return rep.moved_stations(layers.stations, layers.station_zones)
 
@@ -234,20 +276,24 @@ def moved_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- businesses
 
 def scan_business_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business hits of every successful saved search response."""
     return Layers(spark, tables_dir).business_hits
 
 
 def filter_hit_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search hits within the search radius (missing distances kept)."""
     return biz.filter_hit_distance(Layers(spark, tables_dir).business_hits).drop("name")
 
 
 def keep_nearest_hit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One search hit per business: the nearest."""
     hits = biz.filter_hit_distance(Layers(spark, tables_dir).business_hits)
     return biz.keep_nearest_hit(hits).select("id", "response_id", "position", "distance", "rating",
                                              "review_count", "latitude", "longitude")
 
 
 def flatten_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search hits that carry both coordinates."""
     return biz.flatten_coordinates(Layers(spark, tables_dir).business_hits).drop("name")
 
 
@@ -259,6 +305,7 @@ def prepare_business_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 nearest directory businesses within 3000 m of every zone centroid."""
     layers = Layers(spark, tables_dir)
     near = sp.nearest_within(layers.centroids, layers.venues, SEARCH_RADIUS_M, SEARCH_LIMIT)
     return near.select("zone_id", F.col("rank").cast("int").alias("rank"), "business_id", "distance",
@@ -266,6 +313,7 @@ def nearest_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def business_coverage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directory businesses within the search radius of every centroid, and whether 50 results truncate them."""
     layers = Layers(spark, tables_dir)
     pairs = sp.within_radius(layers.centroids, layers.venues.select("business_id", "latitude", "longitude"),
                              SEARCH_RADIUS_M)
@@ -277,6 +325,7 @@ def business_coverage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_station_to_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest bike station to every zone centroid and its distance."""
     layers = Layers(spark, tables_dir)
     known = layers.stations.where(F.col("station_id").isNotNull())
     best = sp.nearest_any(layers.centroids, known)
@@ -286,14 +335,17 @@ def nearest_station_to_centroid(spark: SparkSession, tables_dir: str) -> DataFra
 # ---------------------------------------------------------------- reports
 
 def zone_metric_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data behind each map layer: one row per displayed metric and zone."""
     return rep.zone_metric_layers(Layers(spark, tables_dir).zone_stats)
 
 
 def top_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 15 zones with the highest value of each displayed metric."""
     return rep.top_zones(rep.zone_metric_layers(Layers(spark, tables_dir).zone_stats))
 
 
 def demand_coverage_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones ranked by taxi demand per bike station, where demand outstrips coverage."""
     return rep.demand_coverage_gap(Layers(spark, tables_dir).zone_stats)
 
 
@@ -320,6 +372,7 @@ def _split_by_reason(spark: SparkSession, checked: DataFrame, label: str) -> Dat
 
 
 def late_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trip file: rows whose own time falls before, after or outside the file's month."""
     i = Layers(spark, tables_dir).inputs
     timed = (i.taxi_point_rows.select("source_file", "line_no", F.col("pickup_datetime").alias("row_time"))
              .unionByName(i.taxi_zone_rows.select("source_file", "line_no", F.col("pickup_datetime").alias("row_time")))
@@ -328,6 +381,7 @@ def late_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip files holding lines delivered more than once, with their extra copies."""
     i = Layers(spark, tables_dir).inputs
     parts = [qual.duplicate_trip_rows(getattr(i, t).select("source_file", "line_no"), t)
              for t in ("taxi_point_rows", "taxi_zone_rows", "fhv_pickup_rows", "bike_rides")]
@@ -352,10 +406,12 @@ def bike_ride_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- raw files
 
 def scan_trip_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone-era yellow and green rows parsed from raw delivered lines with a positional schema."""
     return csvt.scan_trip_csv(Layers(spark, tables_dir).inputs.trip_file_lines)
 
 
 def select_archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which members of the delivered archives the extraction takes."""
     return csvt.select_archive_members(Layers(spark, tables_dir).inputs.trip_file_lines)
 
 
@@ -367,20 +423,24 @@ def extract_trip_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_csv_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered CSV file and header position: the name and narrowest type of its values."""
     return csvt.profile_csv_schemas(Layers(spark, tables_dir).inputs.trip_file_lines)
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header variants of the delivered files per family, with their month ranges."""
     return csvt.schema_drift_report(Layers(spark, tables_dir).inputs.trip_file_lines)
 
 
 def trip_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered CSV file: lines, and blank, short and over-long rows."""
     return csvt.trip_file_inventory(Layers(spark, tables_dir).inputs.trip_file_lines)
 
 
 # ---------------------------------------------------------------- approximations
 
 def approx_grid_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of occupied grid points per month, from sketches."""
     rows = Layers(spark, tables_dir).inputs.taxi_point_rows.select(
         "source_file", "line_no", trip_file_month("source_file").alias("month"),
         "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude") \
@@ -392,6 +452,7 @@ def approx_grid_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_trip_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile trip distance per month."""
     rows = Layers(spark, tables_dir).inputs.taxi_zone_rows
     trips_ = trips.distinct_trips(rows.select("source_file", "line_no", "trip_distance")) \
         .where(F.col("trip_distance").isNotNull() & ~F.isnan("trip_distance") & (F.col("trip_distance") >= 0)) \
@@ -400,6 +461,7 @@ def approx_trip_distance_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_ride_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of bike ride duration per start month."""
     rides = Layers(spark, tables_dir).inputs.bike_rides
     cols = trips.distinct_trips(rides.select("source_file", "line_no", "starttime", "tripduration"))
     valid = cols.select(month_of(parse_local_time("starttime")).alias("month"), "tripduration") \
@@ -408,6 +470,7 @@ def approx_ride_duration_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_pickup_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones taking more than 1% of zone-era pickups, counted in one pass."""
     rows = Layers(spark, tables_dir).inputs.taxi_zone_rows
     pickups = trips.distinct_trips(rows.select("source_file", "line_no", "pu_location_id")) \
         .where(F.col("pu_location_id").isNotNull()).select(F.col("pu_location_id").alias("zone_id"))
@@ -417,6 +480,7 @@ def approx_pickup_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFra
 # ---------------------------------------------------------------- graphs and models
 
 def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of zones in the pickup-to-dropoff flow graph."""
     od = vis.zone_od_matrix(Layers(spark, tables_dir).zone_trips)
     edges = od.groupBy(F.col("pickup_zone_id").alias("src"), F.col("dropoff_zone_id").alias("dst")) \
         .agg(F.sum("trips").cast("double").alias("weight"))
@@ -427,6 +491,7 @@ def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Nodes and edges are distinct sets, which repeated deliveries cannot change: no trip de-duplication.
+    """Bike stations grouped into networks connected by at least one ride."""
     bikes = Layers(spark, tables_dir).inputs.bike_rides.select(
         F.col("start_station_id").alias("start_id"), F.col("end_station_id").alias("end_id"))
     nodes = bikes.select(F.col("start_id").alias("node")).unionByName(bikes.select(F.col("end_id").alias("node"))) \
@@ -439,11 +504,13 @@ def station_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_demand_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones grouped by their hour-of-week pickup profile with k-means."""
     profile = vis.zone_hour_profile(Layers(spark, tables_dir).inputs.taxi_zone_rows)
     return learn.zone_demand_clusters(learn.hour_of_week_profiles(profile))
 
 
 def bike_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bike visits per zone-month predicted from taxi visits, business metrics and month."""
     layers = Layers(spark, tables_dir)
     totals = st.zone_month_totals(layers.taxi_zone_months, layers.bike_zone_months)
     return learn.bike_demand_model(totals, layers.business_zone_stats)
