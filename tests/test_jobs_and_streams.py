@@ -104,3 +104,33 @@ def test_trip_landing_is_exactly_once(spark, sf_small, tmp_dir):
     assert out.count() == rows.select("source_file", "line_no").distinct().count()
     assert out.select("source_file", "line_no").distinct().count() == out.count()
     assert any(p.startswith("month=") for p in os.listdir(landed))
+
+
+def test_hourly_pickups_close_hours_after_the_watermark(spark, tmp_dir):
+    import datetime as dt
+    cols = SCHEMAS["taxi_zone_rows"].fieldNames()
+
+    def row(line, ts, zone):
+        base = dict.fromkeys(cols)
+        base.update(source_file="yellow_tripdata_2019-01.csv", line_no=line, pickup_datetime=ts, pu_location_id=zone)
+        return tuple(base[c] for c in cols)
+    landing, out, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "out", "ckpt"))
+    # Made-up trips for the test.
+    first = [row(1, dt.datetime(2019, 1, 1, 8, 5), 10), row(2, dt.datetime(2019, 1, 1, 8, 50), 10),
+             row(2, dt.datetime(2019, 1, 1, 8, 50), 10), row(3, dt.datetime(2019, 1, 1, 9, 1), 11)]
+    spark.createDataFrame(first, SCHEMAS["taxi_zone_rows"]).write.mode("append").parquet(landing)
+    sv.start_hourly_pickups_stream(spark, landing, out, ckpt).awaitTermination()
+    # Moves the watermark to 2019-01-02 12:00.
+    spark.createDataFrame([row(4, dt.datetime(2019, 1, 3, 12, 0), 10)],
+                          SCHEMAS["taxi_zone_rows"]).write.mode("append").parquet(landing)
+    sv.start_hourly_pickups_stream(spark, landing, out, ckpt).awaitTermination()
+    # Arrives after its hour closed, so it is dropped; the second row pushes the watermark on.
+    spark.createDataFrame([row(5, dt.datetime(2019, 1, 1, 8, 30), 10), row(6, dt.datetime(2019, 1, 5, 0, 0), 10)],
+                          SCHEMAS["taxi_zone_rows"]).write.mode("append").parquet(landing)
+    sv.start_hourly_pickups_stream(spark, landing, out, ckpt).awaitTermination()
+    spark.createDataFrame([row(7, dt.datetime(2019, 1, 8, 0, 0), 10)],
+                          SCHEMAS["taxi_zone_rows"]).write.mode("append").parquet(landing)
+    sv.start_hourly_pickups_stream(spark, landing, out, ckpt).awaitTermination()
+    got = {(r.zone_id, r.hour_start.hour, r.hour_start.day): r.pickups for r in spark.read.parquet(out).collect()}
+    assert got[(10, 8, 1)] == 2 and got[(11, 9, 1)] == 1
+    assert (10, 12, 3) in got and (10, 0, 5) in got
