@@ -90,11 +90,13 @@ def extract_trip_archives(lines: DataFrame) -> DataFrame:
 
 
 def write_members(extracted: DataFrame, out_dir: str) -> None:
-    """Write each member as its own CSV file, in line order, under ``out_dir/member=<name>``.
+    """Write each member as its own CSV text under ``out_dir/member=<name>``, in line order.
 
-    Rows are routed by member so that one task writes one member's single file.
+    Lines are range-partitioned by member and line number, so a very large
+    member is split over several tasks; its part files, taken in name order,
+    hold its lines in order.
     """
-    (extracted.repartition("member").sortWithinPartitions("member", "line_no")
+    (extracted.repartitionByRange("member", "line_no").sortWithinPartitions("member", "line_no")
      .select("member", "line").write.mode("overwrite").partitionBy("member").text(out_dir))
 
 
