@@ -134,3 +134,22 @@ def test_hourly_pickups_close_hours_after_the_watermark(spark, tmp_dir):
     got = {(r.zone_id, r.hour_start.hour, r.hour_start.day): r.pickups for r in spark.read.parquet(out).collect()}
     assert got[(10, 8, 1)] == 2 and got[(11, 9, 1)] == 1
     assert (10, 12, 3) in got and (10, 0, 5) in got
+
+
+def test_interrupted_refresh_rerun_matches_a_clean_run(spark, sf_small, tmp_dir):
+    inputs = Inputs(spark, sf_small)
+    clean = jobs.Warehouse(os.path.join(tmp_dir, "clean"))
+    broken = jobs.Warehouse(os.path.join(tmp_dir, "broken"))
+    expected = jobs.refresh_all_layers(spark, inputs, clean)
+    # A run that stopped after the staging layer, with a stale statistics table left behind.
+    jobs.prepare_zone_table(spark, inputs.zone_shapes, broken)
+    jobs.reduce_trip_files(spark, inputs, broken)
+    replace_table(spark.createDataFrame([("1999-01", 1, 5)], "month string, zone_id int, visits bigint"),
+                  broken.path("statistics", "taxi_zone_months"), ["month"])
+    got = jobs.refresh_all_layers(spark, inputs, broken)
+    assert _same(got, expected)
+    for layer, table in [("statistics", "taxi_zone_months"), ("geo_joined", "grid_zone_visits"),
+                         ("staging", "stations"), ("production", "zone_geojson")]:
+        a = spark.read.parquet(broken.path(layer, table))
+        b = spark.read.parquet(clean.path(layer, table))
+        assert _same(a, b.select(*a.columns))
