@@ -2,9 +2,9 @@
 
 Stored layout below a warehouse root::
 
-    staging/     stations, station_visits, grid_visits, zone_id_visits, zones, businesses
+    staging/     stations, station_visits, grid_visits (by month), zone_id_visits, zones, businesses
     geo_joined/  station_zones, grid_zone_visits
-    statistics/  taxi_zone_months, bike_zone_months, business_zone_stats
+    statistics/  taxi_zone_months (by month), bike_zone_months, business_zone_stats
     production/  zone_stats, zone_geojson, zone_features
 
 Every table is replaced as a whole, so a rerun, or a run restarted from the
@@ -103,7 +103,7 @@ def reduce_trip_files(spark: SparkSession, inputs: Inputs, wh: Warehouse, extent
         "stations": (vis.stations(bike, extent), None),
         "station_visits": (vis.station_visits(bike), None),
         "grid_visits": (vis.grid_visits(trips.ingest_coord_trips(inputs.taxi_point_rows), extent), MONTH),
-        "zone_id_visits": (vis.zone_id_visits(vis.filter_known_zones(vis.trip_endpoints(zone_trips, pickups))), MONTH),
+        "zone_id_visits": (vis.zone_id_visits(vis.filter_known_zones(vis.trip_endpoints(zone_trips, pickups))), None),
     }
     paths = {}
     for name, (df, parts) in outputs.items():
@@ -113,7 +113,7 @@ def reduce_trip_files(spark: SparkSession, inputs: Inputs, wh: Warehouse, extent
 
 
 def _staging(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    parts = MONTH if name in ("grid_visits", "zone_id_visits") else None
+    parts = MONTH if name == "grid_visits" else None
     return read_back(spark, wh.path("staging", name), partition_by=parts)
 
 
@@ -133,8 +133,7 @@ def build_zone_statistics(spark: SparkSession, wh: Warehouse) -> DataFrame:
         return read_back(spark, wh.path(layer, name), partition_by=parts)
 
     station_zones = store("geo_joined", "station_zones", st.station_zones(_staging(spark, wh, "stations"), zones))
-    grid_zone = store("geo_joined", "grid_zone_visits", st.grid_zone_visits(_staging(spark, wh, "grid_visits"), zones),
-                      MONTH)
+    grid_zone = store("geo_joined", "grid_zone_visits", st.grid_zone_visits(_staging(spark, wh, "grid_visits"), zones))
     taxi_months = store("statistics", "taxi_zone_months",
                         st.taxi_zone_months(grid_zone, _staging(spark, wh, "zone_id_visits")), MONTH)
     bike_months = store("statistics", "bike_zone_months", st.bike_zone_months(

@@ -37,14 +37,20 @@ def decode(df: DataFrame, columns) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  sort_by: list[str] | None = None) -> None:
+                  sort_by: list[str] | None = None, file_per_partition: bool = True) -> None:
     """Replace the table at ``path`` as a whole with ``df``.
 
     ``sort_by`` orders the rows in storage (a global sort, so readers of the
-    files see them in that order).
+    files see them in that order).  With ``partition_by``, rows are first
+    routed by the partition columns so each partition is written as one file
+    instead of one per task; the layer tables partitioned by month hold at
+    most a grid's or a zone table's rows per month.  Pass
+    ``file_per_partition=False`` for tables whose partitions are large.
     """
     if sort_by:
         df = df.orderBy(*sort_by)
+    elif partition_by and file_per_partition:
+        df = df.repartition(*partition_by)
     writer = _encode(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -52,9 +58,9 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Rewrite only the partitions that ``df`` has rows for; others stay untouched."""
-    (_encode(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    """Rewrite only the partitions that ``df`` has rows for; others stay untouched (one file each)."""
+    (_encode(df.repartition(*partition_by), partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType | None = None,
