@@ -38,6 +38,12 @@ QUERY_SQL = {
     "venue_latest_versions": "venue_latest_versions",
     "trip_file_months": "trip_file_months",
     "scan_trip_csv": "zone_era_csv_rows",
+    "select_archive_members": "archive_members",
+    "extract_trip_archives": "extracted_member_lines",
+    "trip_file_inventory": "file_line_inventory",
+    "late_trip_rows": "late_rows_per_file",
+    "duplicate_trip_rows": "repeated_deliveries",
+    "trip_row_quarantine": "coord_trip_verdicts",
 }
 
 
