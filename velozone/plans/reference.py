@@ -44,6 +44,9 @@ QUERY_SQL = {
     "late_trip_rows": "late_rows_per_file",
     "duplicate_trip_rows": "repeated_deliveries",
     "trip_row_quarantine": "coord_trip_verdicts",
+    "bike_ride_quarantine": "bike_ride_verdicts",
+    "zone_labels": "zone_display_labels",
+    "schema_drift_report": "header_variants",
 }
 
 
