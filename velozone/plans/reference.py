@@ -47,6 +47,25 @@ QUERY_SQL = {
     "bike_ride_quarantine": "bike_ride_verdicts",
     "zone_labels": "zone_display_labels",
     "schema_drift_report": "header_variants",
+    "reproject_zones": "zone_vertices_degrees",
+    "zone_extent": "zone_bounds",
+    "extent_center": "zone_bounds_center",
+    "points_in_zones": "grid_points_in_zones",
+    "grid_zone_visits": "grid_zone_visits",
+    "taxi_zone_months": "taxi_zone_months",
+    "station_zones": "station_zone_pairs",
+    "station_visits_by_zone": "station_visits_in_zones",
+    "running_peak_stations": "running_peak_stations",
+    "bike_zone_months": "bike_zone_months",
+    "business_zone_stats": "business_zone_stats",
+    "attach_zone_facts": "zones_with_business_facts",
+    "align_zone_months": "aligned_zone_months",
+    "zone_stats": "zone_stats",
+    "zone_month_totals": "zone_month_totals",
+    "zone_month_change": "zone_month_change",
+    "borough_month_rollup": "borough_month_totals",
+    "moved_stations": "moved_station_zones",
+    "demand_coverage_gap": "coverage_gap_ranks",
 }
 
 
