@@ -66,6 +66,10 @@ QUERY_SQL = {
     "borough_month_rollup": "borough_month_totals",
     "moved_stations": "moved_station_zones",
     "demand_coverage_gap": "coverage_gap_ranks",
+    "zone_centroids": "zone_centroid_points",
+    "nearest_businesses": "nearest_centroid_businesses",
+    "business_coverage_counts": "centroid_business_counts",
+    "nearest_station_to_centroid": "nearest_centroid_station",
 }
 
 
