@@ -70,6 +70,12 @@ QUERY_SQL = {
     "nearest_businesses": "nearest_centroid_businesses",
     "business_coverage_counts": "centroid_business_counts",
     "nearest_station_to_centroid": "nearest_centroid_station",
+    "zone_metric_layers": "zone_metric_layers",
+    "top_zones": "top_metric_zones",
+    "publish_dashboard_data": "dashboard_layers",
+    "read_published_tables": "zone_stats",
+    "build_zone_statistics": "zone_stats",
+    "refresh_all_layers": "zone_stats",
 }
 
 
