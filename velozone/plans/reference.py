@@ -76,6 +76,8 @@ QUERY_SQL = {
     "read_published_tables": "zone_stats",
     "build_zone_statistics": "zone_stats",
     "refresh_all_layers": "zone_stats",
+    "replace_layer_table": "taxi_zone_months",
+    "zone_adjacency": "shared_zone_boundaries",
 }
 
 
