@@ -1,7 +1,6 @@
 """Zone geometry: reprojection, normalization, centroids, orientation, text formats, extent."""
 
 import json
-import math
 
 import numpy as np
 import pytest

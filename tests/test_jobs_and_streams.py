@@ -2,13 +2,12 @@
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from velozone.plans import catalog
 from velozone.plans import jobs
 from velozone.plans.layers import Layers
-from velozone.sinks.tables import VersionedTable, read_back, replace_partitions, replace_table
+from velozone.sinks.tables import read_back, replace_partitions, replace_table
 from velozone.sources.tables import Inputs, SCHEMAS
 from velozone.streaming import visits as sv
 

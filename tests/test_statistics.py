@@ -1,6 +1,5 @@
 """Zone statistics and reports on small hand-built tables."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from velozone.operators import reports as rep
