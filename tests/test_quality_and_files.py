@@ -141,3 +141,26 @@ def test_read_zip_archives_from_real_files(spark, tmp_dir):
         ("201601-bikeshare-tripdata.csv", 3, ""), ("201601-bikeshare-tripdata.csv", 4, "3,4")]
     used = csvt.extract_trip_archives(lines.withColumn("archive", F.lit(path)))
     assert used.count() == 4
+
+
+def test_saved_search_responses_read_from_json_files(spark, tmp_dir):
+    import json
+
+    from velozone.sources.businesses import read_search_responses_json, scan_business_hits
+    # Made-up search responses for the test.
+    docs = [
+        {"response_id": 1, "fetched_at": "2020-06-01T10:00:00", "request": {"latitude": 40.7, "longitude": -73.9},
+         "businesses": [{"id": "a", "distance": 10.5, "rating": 4.5, "review_count": 3,
+                         "coordinates": {"latitude": 40.7001, "longitude": -73.9001}},
+                        {"id": "b", "distance": None, "rating": 3.0, "review_count": 1, "coordinates": None}]},
+        {"response_id": 2, "fetched_at": "2020-06-01T10:00:01", "request": {"latitude": 40.7, "longitude": -73.9},
+         "error": {"code": "TOO_MANY_REQUESTS_PER_SECOND", "description": "slow down"}},
+        {"response_id": 3, "fetched_at": "2020-06-01T10:00:02", "request": {"latitude": 40.7, "longitude": -73.9},
+         "businesses": []},
+    ]
+    with open(os.path.join(tmp_dir, "responses.json"), "w") as fh:
+        fh.write("\n".join(json.dumps(d) for d in docs))
+    responses = read_search_responses_json(spark, tmp_dir, SCHEMAS["search_responses"])
+    hits = {(r.response_id, r.position): r for r in scan_business_hits(responses).collect()}
+    assert set(hits) == {(1, 0), (1, 1)}
+    assert hits[(1, 0)].latitude == 40.7001 and hits[(1, 1)].latitude is None and hits[(1, 1)].distance is None
