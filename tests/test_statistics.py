@@ -1,5 +1,6 @@
 """Zone statistics and reports on small hand-built tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from velozone.operators import reports as rep
@@ -106,3 +107,12 @@ def test_zone_stats_can_total_bike_months_on_their_own(spark):
     biz = spark.createDataFrame([], "zone_id int, avg_rating double, sum_reviews bigint, weighted_sum_reviews double")
     row = st.zone_stats(zones, st.align_zone_months(taxi, bike), biz, bike_months=bike).first()
     assert (row.taxi_visits, row.bike_visits, row.bike_stations) == (10, 103, 9)
+
+
+def test_coverage_priority_ranks_uncovered_demand(spark):
+    stats = spark.createDataFrame([(1, 100), (2, 50), (3, 80)], "zone_id int, taxi_visits bigint")
+    cov = spark.createDataFrame([(1, 10, 9, 0.9), (2, 10, 0, 0.0)],
+                                "zone_id int, grid_points bigint, covered_points bigint, coverage double")
+    out = {r.zone_id: r for r in rep.zone_coverage_priority(stats, cov).collect()}
+    assert out[3].uncovered_demand == 80.0 and out[3].priority_rank == 1
+    assert out[2].priority_rank == 2 and out[1].uncovered_demand == pytest.approx(10.0)

@@ -594,3 +594,9 @@ def station_walk_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each zone's 0.001-degree grid points within 300 m of a bike station."""
     layers = Layers(spark, tables_dir)
     return sp.station_walk_coverage(layers.zones, layers.stations)
+
+
+def zone_coverage_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones ranked by taxi demand beyond 300 m of any bike station: where new stations would reach most riders."""
+    layers = Layers(spark, tables_dir)
+    return rep.zone_coverage_priority(layers.zone_stats, sp.station_walk_coverage(layers.zones, layers.stations))
