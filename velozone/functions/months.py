@@ -50,6 +50,12 @@ _FORMAT_SHAPES = {
 }
 
 
+def _parse_one(c: Column, fmt: str) -> Column:
+    # try_to_timestamp decides validity (impossible dates give null); the wall clock itself is
+    # read without any time zone, so the session's zone and its daylight-saving gaps never shift it.
+    return F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
+
+
 def parse_local_time(text, formats=BIKE_TIME_FORMATS) -> Column:
     """Parse wall-clock text in any of ``formats``; anything else (impossible dates too) gives null.
 
@@ -62,12 +68,12 @@ def parse_local_time(text, formats=BIKE_TIME_FORMATS) -> Column:
     if all(f in _FORMAT_SHAPES for f in formats):
         parsed = None
         for fmt in formats:
-            attempt = F.try_to_timestamp(c, F.lit(fmt))
+            attempt = _parse_one(c, fmt)
             parsed = (F.when(c.rlike(_FORMAT_SHAPES[fmt]), attempt) if parsed is None
                       else parsed.when(c.rlike(_FORMAT_SHAPES[fmt]), attempt))
     else:
-        parsed = F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats])
-    return parsed.cast("timestamp_ntz")
+        parsed = F.coalesce(*[_parse_one(c, fmt) for fmt in formats])
+    return parsed
 
 
 def month_of(ts) -> Column:
