@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velozone.llm import decontamination, packing, quality, repeats, simhash, tokens
+from velozone.llm import decontamination, hosts, html, licenses, packing, quality, repeats, sharding, simhash, tokens
 from velozone.session import ensure_checkpoint_dir
 
 
@@ -25,6 +25,42 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: Hosts and paths that are always taken or left out.
+URL_RULES = [hosts.Rule("allow", "com/"), hosts.Rule("block", "example.com/en/"), hosts.Rule("allow", "www.example.com/en/"),
+             hosts.Rule("block", "net/es/"), hosts.Rule("block", "net/fr/")]
+
+
+def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named or quoted in every document, and whether all of them are permissive."""
+    return licenses.scan_licences(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on every page's url, by rule or else by its host's reputation.
+
+    A page is a rendering of the document whose id ends its path, so that
+    document's quality label is the page's.
+    """
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    document = F.regexp_extract(hosts.url_path(F.col("url")), r"/(\d{1,18})(?:\.html|/)?$", 1)
+    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    pages = pages.withColumn("document", F.nullif(document, F.lit("")).cast("long")).join(
+        labels, F.col("document") == F.col("doc_id"), "left").select("page_id", "url", (F.col("quality") == 1).alias("good"))
+    return hosts.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "expected_share")
+
+
+def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes, split by length, source, language and id."""
+    docs = _table(spark, tables_dir, "documents")
+    return sharding.shard_documents(docs, ["n_chars", "source", "lang", "doc_id"], 24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visible text of every page, laid out in lines, lists and tables."""
+    return html.extract_text(_table(spark, tables_dir, "pages"))
+
+
 def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document, and whether they make up a twentieth of its words."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
