@@ -23,7 +23,7 @@ def folder():
 def made_up_texts(seed, n=150):
     rng = random.Random(seed)
     odd = ["<|endoftext|>", "<|startoftext|>", " ", "\x1c", "\x85", " ", "é", "́", "İ", "Σ", "ß", "'s", "'LL", "’t",
-           "12", "٣", "½", "😀", "👩‍👧", "한국", "\x00", "...", "  ", "\n", "\t\t ", "\r\n", "_", "don't", "I'Ve", "x'", "ǅ", "​", "﻿"]
+           "12", "٣", "½", "😀", "👩‍👧", "한국", "\x00", "...", "  ", "\n", "\t\t ", "\r\n", "_", "don't", "ÇA", "Ǆ", "naïve,", "soft\u00adhyphen", "I'Ve", "x'", "ǅ", "​", "﻿"]
     word = lambda: rng.choice(odd) if rng.random() < 0.4 else "".join(rng.choice("etaoinshrdlu") for _ in range(rng.randrange(1, 9)))
     texts = ["".join(word() + rng.choice(["", " ", " "]) for _ in range(rng.randrange(40))) for _ in range(n)]
     return [None, "", " ", "the " * 20000, "z" * 5000, *texts, texts[0]]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -18,6 +19,8 @@ from velozone.llm.words import text_bytes
 
 #: How byte-level tokenizers cut a text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Visible characters up to U+024F, which no normal form changes.
+_LATIN = regex.compile(r"[!-~\u00A1-\u024F]+")
 _CACHED = 400_000
 
 
@@ -99,26 +102,56 @@ def count_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
 
 
+class _Pieces(dict):
+    """Token ids of single pieces of text, merged by the tokenizer's model."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= _CACHED:
+            self.clear()
+        letters = piece.encode().decode("latin-1").translate(_LETTERS)
+        self[piece] = ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+        return ids
+
+
+def _word_pattern(definition: str) -> regex.Pattern | None:
+    """How a lower-casing tokenizer finds the pieces of a text, if it does it by one pattern alone."""
+    parts = json.loads(definition)
+    normal = [n["type"] for n in (parts["normalizer"] or {}).get("normalizers", [])]
+    cuts = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if normal == ["NFC", "Replace", "Lowercase"] and [c["type"] for c in cuts] == ["Split", "ByteLevel"] \
+            and cuts[0]["behavior"] == "Removed" and cuts[0]["invert"] and not cuts[1]["use_regex"]:
+        return regex.compile(cuts[0]["pattern"]["Regex"])
+    return None
+
+
 class _Ids(dict):
     """Token ids, as little-endian 32-bit numbers, of stretches of text without white space."""
 
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.splits = ids("of the\n\t rest") == ids("of") + ids("the") + ids("rest")
-
-    def learn(self, stretches: list[bytes]) -> None:
-        """Encode many stretches as one text, and find each one's ids by their places."""
-        if len(self) + len(stretches) > _CACHED:
+        self.splits = self.encode("of the\n\t rest") == self.encode("of") + self.encode("the") + self.encode("rest")
+        self.pattern, self.pieces = _word_pattern(definition), _Pieces(self.tokenizer.model)
+        self.special = regex.compile("|".join(regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+
+    def __missing__(self, stretch: bytes) -> bytes:
+        """Encode a new stretch: a plain Latin one by its pieces, any other by the whole tokenizer."""
+        text = stretch.decode()
+        if self.pattern and _LATIN.fullmatch(text) and not self.special.search(text):
+            ids = b"".join(map(self.pieces.__getitem__, self.pattern.findall(text.lower())))
+        else:
+            ids = self.encode(text)
+        if len(self) >= 2 * _CACHED:
             self.clear()
-        texts = [s.decode() for s in stretches]
-        encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4")
-        begin = np.cumsum([0] + [len(t) + 1 for t in texts])
-        cuts = np.searchsorted(np.array([a for a, _ in encoded.offsets]), begin).tolist()
-        data = ids.tobytes()
-        self.update(zip(stretches, (data[4 * a:4 * b] for a, b in zip(cuts, cuts[1:]))))
+        self[stretch] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -146,15 +179,9 @@ def token_ids(docs: DataFrame, path: str, end_id: int, id_col: str = "doc_id", t
                 data = data.tobytes()
                 texts = [data[a:b] for a, b in zip(offsets, offsets[1:])]
                 if known.splits:
-                    split = [t.split() for t in texts]
-                    new = list(set().union(*split).difference(known))
-                    if len(known) + len(new) > _CACHED:
-                        new = list(set().union(*split))
-                    known.learn(new)
-                    ids = [b"".join(map(known.__getitem__, s)) + end for s in split]
+                    ids = [b"".join(map(known.__getitem__, t.split())) + end for t in texts]
                 else:
-                    ids = [np.array(known.tokenizer.encode(t.decode(), add_special_tokens=False).ids, "<u4").tobytes() + end
-                           for t in texts]
+                    ids = [known.encode(t.decode()) + end for t in texts]
                 sizes = np.array([len(i) // 4 for i in ids])
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.repeat(pa.scalar(part, pa.int32()), len(rows)),
