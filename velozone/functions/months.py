@@ -64,7 +64,7 @@ def parse_local_time(text, formats=BIKE_TIME_FORMATS) -> Column:
     cheap shape test picks the one layout to try, so failed parses (which
     are costly) are avoided.
     """
-    c = F.trim(_col(text))
+    c = _col(text)
     if all(f in _FORMAT_SHAPES for f in formats):
         parsed = None
         for fmt in formats:

@@ -56,10 +56,12 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
             delta = after.withColumnRenamed("rank", "after").join(nxt, "node") \
                 .agg(F.max(F.abs(F.col("after") - F.col("rank")))).first()[0]
             rank = after
-            if delta is not None and delta < tol:
+            if delta is None or delta < tol:
                 break
         else:
             rank = nxt
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} steps; raise max_iter")
     return rank.select("node", F.col("rank").alias("score"))
 
 
@@ -88,4 +90,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 100
         labels = jump
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still change after {max_iter} rounds; raise max_iter")
     return labels.select("node", F.col("label").alias("component"))

@@ -27,15 +27,11 @@ from pyspark.sql import functions as F
 
 from velozone.functions.geo import haversine_m
 from velozone.operators.geometry import explode_vertices, zone_edges
-from velozone.session import broadcast_if_small
 from velozone.settings import EARTH_RADIUS_M
 
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def points_in_zones(points: DataFrame, zones: DataFrame, band_deg: float = 0.002,
-                    lon: str = "longitude", lat: str = "latitude",
-                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                    lon: str = "longitude", lat: str = "latitude") -> DataFrame:
     """Match points to every zone whose interior strictly contains them.
 
     ``points`` holds distinct ``(lon, lat)`` pairs; ``zones`` holds
@@ -54,7 +50,7 @@ def points_in_zones(points: DataFrame, zones: DataFrame, band_deg: float = 0.002
     pts = points.select(F.col(lon).alias("px"), F.col(lat).alias("py")) \
         .where(F.col("px").isNotNull() & F.col("py").isNotNull()) \
         .withColumn("band", F.floor(F.col("py") / h))
-    pairs = pts.join(broadcast_if_small(banded, max_broadcast_rows), "band").where(
+    pairs = pts.join(banded, "band").where(
         (F.col("py") >= F.col("ymin")) & (F.col("py") <= F.col("ymax"))
         & (F.col("px") <= F.col("xmax"))
         & (F.col("px") >= F.col("zone_xmin")) & (F.col("px") <= F.col("zone_xmax")))
@@ -89,8 +85,7 @@ def _covering_cells(lat, lon, radius_m: float, cell_deg: float, radius_col=None)
 
 
 def within_radius(centers: DataFrame, targets: DataFrame, radius_m: float, key: str = "zone_id",
-                  target_id: str = "business_id", cell_deg: float | None = None, decimals: int | None = 3,
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                  target_id: str = "business_id", cell_deg: float | None = None, decimals: int | None = 3) -> DataFrame:
     """All (centre, target) pairs within ``radius_m`` metres, with their great-circle distance.
 
     ``centers``: ``key, latitude, longitude``; ``targets``: ``target_id,
@@ -104,7 +99,7 @@ def within_radius(centers: DataFrame, targets: DataFrame, radius_m: float, key:
         F.inline(_covering_cells(F.col("latitude"), F.col("longitude"), radius_m + 1.0, cell)))
     t = targets.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()) \
         .withColumn("cy", _cell(F.col("latitude"), cell)).withColumn("cx", _cell(F.col("longitude"), cell))
-    pairs = t.join(broadcast_if_small(c, max_broadcast_rows), ["cy", "cx"])
+    pairs = t.join(c, ["cy", "cx"])
     dist = haversine_m(F.col("c_lat"), F.col("c_lon"), F.col("latitude"), F.col("longitude"))
     if decimals is not None:
         dist = F.round(dist, decimals)
@@ -126,8 +121,7 @@ def nearest_within(centers: DataFrame, targets: DataFrame, radius_m: float, k: i
 
 
 def nearest_any(centers: DataFrame, targets: DataFrame, key: str = "zone_id", target_id: str = "station_id",
-                base_cell_deg: float = 0.005, levels: int = 16,
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                base_cell_deg: float = 0.005, levels: int = 16) -> DataFrame:
     """The nearest target to each centre at any distance, without pairing everything.
 
     Targets are indexed at ``levels`` cell sizes that double from
@@ -153,7 +147,7 @@ def nearest_any(centers: DataFrame, targets: DataFrame, key: str = "zone_id", ta
         F.floor(F.col("c_lat") / F.col("size")).cast("long").alias("y0"),
         F.floor(F.col("c_lon") / F.col("size")).cast("long").alias("x0")) \
         .select(key, "level", "size", (F.col("y0") + F.col("dy")).alias("cy"), (F.col("x0") + F.col("dx")).alias("cx"))
-    found = occupied.join(broadcast_if_small(blocks, max_broadcast_rows), ["level", "cy", "cx"]) \
+    found = occupied.join(blocks, ["level", "cy", "cx"]) \
         .groupBy(key).agg(F.min("level").alias("level"))
     # Any target in the 3x3 block lies within two cell diagonals of the centre.
     bound = ctr.join(found, key).withColumn("size", F.element_at(
@@ -161,7 +155,7 @@ def nearest_any(centers: DataFrame, targets: DataFrame, key: str = "zone_id", ta
     bound = bound.withColumn("radius", F.radians(F.col("size") * 2 * math.sqrt(2) * 1.01) * F.lit(EARTH_RADIUS_M))
     search = bound.select(key, "c_lat", "c_lon", "level", F.inline(
         _covering_cells_dynamic(F.col("c_lat"), F.col("c_lon"), F.col("radius"), F.col("size"))))
-    cand = tgt.join(broadcast_if_small(search, max_broadcast_rows), ["level", "cy", "cx"])
+    cand = tgt.join(search, ["level", "cy", "cx"])
     cand = cand.withColumn("distance", haversine_m(F.col("c_lat"), F.col("c_lon"), F.col("latitude"),
                                                    F.col("longitude")))
     w = Window.partitionBy(key).orderBy("distance", target_id, "latitude", "longitude")

@@ -1,8 +1,8 @@
 """Zone statistics: visits per zone and month, bike coverage, business metrics, the per-zone table.
 
 Inputs are already reduced (one row per month and key), so the joins here
-are between compact tables.  Joins whose small side is bounded by a
-dimension (zones, stations, grid points) broadcast it after a size check.
+are between compact tables, and Spark broadcasts a side that it measures
+as small.
 """
 
 from __future__ import annotations
@@ -10,20 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velozone.operators.spatial import MAX_BROADCAST_ROWS, points_in_zones
-from velozone.session import broadcast_if_small
+from velozone.operators.spatial import points_in_zones
 
 
 def grid_zone_visits(grid_visits_df: DataFrame, zones: DataFrame, **pip_kwargs) -> DataFrame:
     """Grid-point visits summed per month and containing zone.
 
-    The spatial join runs once on the distinct grid points (bounded by the
-    grid, not by trips); its result joins back to the monthly counts by exact
-    coordinates.  A point inside several zones counts in each.
+    Each grid point carries its counts as a short list of months, so the
+    spatial join and the join back by exact coordinates work on one row per
+    point.  A point inside several zones counts in each.
     """
-    points = grid_visits_df.select("longitude", "latitude").distinct()
+    by_point = grid_visits_df.groupBy("longitude", "latitude").agg(
+        F.collect_list(F.struct("month", "visits")).alias("months"))
+    # Both sides need the list, so they share one shuffle and the trips are read once.
+    points = by_point.where(F.size("months") > 0).select("longitude", "latitude")
     matched = points_in_zones(points, zones, **pip_kwargs)
-    joined = grid_visits_df.join(broadcast_if_small(matched, MAX_BROADCAST_ROWS), ["longitude", "latitude"])
+    joined = by_point.join(matched, ["longitude", "latitude"]).select("zone_id", F.inline("months"))
     return joined.groupBy("month", "zone_id").agg(F.sum("visits").cast("long").alias("visits"))
 
 
@@ -44,7 +46,7 @@ def station_zones(stations_df: DataFrame, zones: DataFrame, **pip_kwargs) -> Dat
 
 def station_visits_by_zone(station_visits_df: DataFrame, station_zones_df: DataFrame) -> DataFrame:
     """Monthly station visits with the zones of each station; unmapped and null stations drop out."""
-    bridge = broadcast_if_small(station_zones_df.where(F.col("station_id").isNotNull()), MAX_BROADCAST_ROWS)
+    bridge = station_zones_df.where(F.col("station_id").isNotNull())
     return station_visits_df.join(bridge, "station_id").select("month", "zone_id", "station_id", "visits")
 
 
@@ -159,7 +161,7 @@ def borough_month_rollup(taxi_months: DataFrame, zones: DataFrame) -> DataFrame:
 
     ``level`` is the grouping id: 0 detail, 1 borough total, 2 month total, 3 grand total.
     """
-    boroughs = broadcast_if_small(zones.select("zone_id", "borough"), MAX_BROADCAST_ROWS)
+    boroughs = zones.select("zone_id", "borough")
     joined = taxi_months.join(boroughs, "zone_id")
     return joined.cube("borough", "month").agg(
         F.grouping_id("borough", "month").cast("int").alias("level"),

@@ -27,6 +27,7 @@ from velozone.sinks.tables import read_back, replace_table
 from velozone.settings import (COORD_ERA_END, GRID_DECIMALS, KNOWN_ZONE_MAX, KNOWN_ZONE_MIN, SEARCH_LIMIT,
                                SEARCH_RADIUS_M)
 from velozone.sources import csv_text as csvt
+from velozone.sources import layouts
 from velozone.sources import trips
 from velozone.sources.zones import ingest_zones
 
@@ -600,3 +601,14 @@ def zone_coverage_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones ranked by taxi demand beyond 300 m of any bike station: where new stations would reach most riders."""
     layers = Layers(spark, tables_dir)
     return rep.zone_coverage_priority(layers.zone_stats, sp.station_walk_coverage(layers.zones, layers.stations))
+
+
+def delivered_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxi and for-hire trips of every file layout, read from delivered CSV text."""
+    return layouts.delivered_trips(Layers(spark, tables_dir).inputs.trip_file_lines)
+
+
+def reduce_delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four staging tables reduced from the raw text of delivered taxi files and bike archives."""
+    wh = jobs.Warehouse(new_run_dir(spark, "delivered"))
+    return jobs.reduce_delivered_files(spark, Layers(spark, tables_dir).inputs.trip_file_lines, wh)

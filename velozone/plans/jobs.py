@@ -16,6 +16,7 @@ executor recomputes from the last stored layer, not from raw files.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from velozone.operators import visits as vis
 from velozone.sinks.tables import VersionedTable, merge_latest, read_back, replace_partitions, replace_table
 from velozone.sources import businesses as bsrc
 from velozone.sources import trips
+from velozone.sources.csv_text import extract_trip_archives
+from velozone.sources.layouts import delivered_rides, delivered_trips
 from velozone.sources.tables import MULTIPOLYGON, Inputs
 from velozone.sources.zones import rejected_zones
 from velozone.functions.months import trip_file_month
@@ -112,6 +115,33 @@ def reduce_trip_files(spark: SparkSession, inputs: Inputs, wh: Warehouse, extent
     return paths
 
 
+def reduce_delivered_files(spark: SparkSession, lines: DataFrame, wh: Warehouse, extent=DEFAULT_EXTENT) -> DataFrame:
+    """The four staging tables from the raw text of delivered files, replaced and read back as one table.
+
+    ``table_name`` tells them apart; columns that a table lacks are null.
+    """
+    found = delivered_trips(lines).withColumn("source_file", F.col("path"))
+    no_single = found.where(F.lit(False)).select("source_file", "line_no", "month", F.col("pickup_zone_id").alias("zone_id"))
+    rides_path = wh.path("staging", "bike_trips")
+    replace_table(delivered_rides(extract_trip_archives(lines)), rides_path)
+    rides = spark.read.parquet(rides_path)
+    outputs = {
+        "stations": vis.stations(rides, extent),
+        "station_visits": vis.station_visits(rides),
+        "grid_visits": vis.grid_visits(found, extent),
+        "zone_id_visits": vis.zone_id_visits(vis.filter_known_zones(vis.trip_endpoints(found, no_single))),
+    }
+    columns = {"month": "string", "station_id": "int", "longitude": "double", "latitude": "double", "zone_id": "int",
+               "visits": "bigint"}
+    tables = []
+    for name, df in outputs.items():
+        replace_table(df, wh.path("staging", name))
+        stored = spark.read.parquet(wh.path("staging", name))
+        tables.append(stored.select(F.lit(name).alias("table_name"), *[
+            (F.col(c) if c in stored.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()]))
+    return reduce(DataFrame.unionByName, tables)
+
+
 def _staging(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
     parts = MONTH if name == "grid_visits" else None
     return read_back(spark, wh.path("staging", name), partition_by=parts)
@@ -125,7 +155,7 @@ def build_zone_statistics(spark: SparkSession, wh: Warehouse) -> DataFrame:
     Reads the stored staging tables; every table it writes is replaced as a
     whole.  Returns the stored per-zone table read back.
     """
-    zones = read_back(spark, wh.path("staging", "zones"), ZONE_TABLE).persist()
+    zones = read_back(spark, wh.path("staging", "zones"), ZONE_TABLE)
     businesses = read_back(spark, wh.path("staging", "businesses"))
 
     def store(layer, name, df, parts=None, sort_by=None):
@@ -142,7 +172,6 @@ def build_zone_statistics(spark: SparkSession, wh: Warehouse) -> DataFrame:
     store("production", "zone_geojson", geo.zone_geojson(zones), sort_by=["zone_id"])
     stats = st.zone_stats(zones, st.align_zone_months(taxi_months, bike_months), business_stats)
     replace_table(stats, wh.path("production", "zone_stats"), sort_by=["zone_id"])
-    zones.unpersist()
     return read_back(spark, wh.path("production", "zone_stats"), ZONE_STATS_TABLE)
 
 
@@ -182,16 +211,17 @@ def replace_layer_table(spark: SparkSession, df: DataFrame, path: str, partition
     return read_back(spark, path, partition_by=partition_by).select(*df.columns)
 
 
-def taxi_zone_months_for(inputs: Inputs, zones: DataFrame, months: DataFrame | None = None) -> DataFrame:
-    """Monthly taxi visits per zone, optionally for a set of ``months`` only.
+def taxi_zone_months_for(inputs: Inputs, zones: DataFrame, months: list[str] | None = None) -> DataFrame:
+    """Monthly taxi visits per zone, optionally for a list of ``months`` only.
 
-    Restricting months filters the raw rows before any shuffle, so a refresh
-    of a few months reads all files but reduces only their rows.
+    The files of those months are looked up by name first; the scans then
+    filter on plain file names, so Parquet skips what holds none of them.
     """
     def only(df):
         if months is None:
             return df
-        return df.join(F.broadcast(months), trip_file_month("source_file") == months["touched"], "left_semi")
+        names = df.select("source_file").where(trip_file_month("source_file").isin(months)).distinct().collect()
+        return df.where(F.col("source_file").isin([r.source_file for r in names]))
 
     coord = trips.ingest_coord_trips(only(inputs.taxi_point_rows))
     zone_trips = trips.ingest_zone_trips(only(inputs.taxi_zone_rows))
@@ -207,14 +237,22 @@ def incremental_month_refresh(spark: SparkSession, inputs: Inputs, zones: DataFr
 
     The months are those the new files' names give; each is recomputed from
     all files of that month and its partition is rewritten, so applying the
-    same files twice changes nothing and a zone-month that lost all visits
-    disappears.
+    same files twice changes nothing.  Each rewritten month also gets a row
+    without zone, which readers skip: it replaces the partition of a month
+    that lost all its visits.
     """
     names = spark.createDataFrame([(f,) for f in new_files], "source_file string")
-    touched = names.select(trip_file_month("source_file").alias("touched")).distinct()
-    fresh = taxi_zone_months_for(inputs, zones, touched)
-    replace_partitions(fresh, table_path, MONTH)
-    return read_back(spark, table_path, partition_by=MONTH).select(*MONTH_ZONE_VISITS.fieldNames())
+    touched = [r.month for r in names.select(trip_file_month("source_file").alias("month")).distinct().collect()]
+    fresh = taxi_zone_months_for(inputs, zones, touched).select(*MONTH_ZONE_VISITS.fieldNames())
+    markers = spark.createDataFrame([(m, None, 0) for m in touched], MONTH_ZONE_VISITS)
+    replace_partitions(fresh.unionByName(markers), table_path, MONTH)
+    return read_zone_months(spark, table_path)
+
+
+def read_zone_months(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored monthly taxi table, without the rows that mark refreshed months."""
+    return read_back(spark, table_path, partition_by=MONTH).select(*MONTH_ZONE_VISITS.fieldNames()) \
+        .where(F.col("zone_id").isNotNull())
 
 
 def merge_venue_directory(spark: SparkSession, batch: DataFrame, table_root: str,

@@ -80,12 +80,11 @@ class Layers:
     # zones and businesses --------------------------------------------------
     @cached_property
     def zones(self) -> DataFrame:
-        # A small dimension read by many joins: cache it so its reprojection runs once.
-        return geo.prepare_zone_table(self.inputs.zone_shapes).persist()
+        return geo.prepare_zone_table(self.inputs.zone_shapes)
 
     @cached_property
     def centroids(self) -> DataFrame:
-        return geo.zone_centroids(self.zones).persist()
+        return geo.zone_centroids(self.zones)
 
     @cached_property
     def business_hits(self) -> DataFrame:

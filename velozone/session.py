@@ -1,12 +1,11 @@
-"""Session helpers: building a session, locating shared storage, size-checked broadcast."""
+"""Session helpers: building a session and locating shared storage."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "velozone", master: str | None = None,
@@ -37,24 +36,20 @@ def build_session(app_name: str = "velozone", master: str | None = None,
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, where jobs store and checkpoint.
 
     On a cluster this must be set to storage every executor can reach.  Only a
-    local session without the setting gets a private temporary folder, which is
-    then also registered as the RDD checkpoint folder.
+    local session without the setting gets a private temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running velozone jobs")
-    root = tempfile.mkdtemp(prefix="velozone-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running velozone jobs")
+        root = tempfile.mkdtemp(prefix="velozone-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
@@ -65,16 +60,3 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable (reliable checkpoints in shared storage)."""
     storage_root(spark)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows.
-
-    The side is cached first so that the count and the join read it once.  A
-    larger side is returned unhinted and joins by shuffle, so nothing unbounded
-    is ever shipped to every executor.
-    """
-    cached = df.persist()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    return cached

@@ -15,9 +15,8 @@ from pyspark.sql import types as T
 from velozone.functions.csv import clean_field, field_count, split_fields
 from velozone.functions.months import file_name, trip_file_month
 from velozone.settings import SKIPPED_ARCHIVE_PREFIX, ZONE_ERA_START
+from velozone.sources.layouts import ZONE_ID_FIELDS
 
-# Zone-id columns of the zone-era layouts (1-based field positions), whatever the header says.
-ZONE_ID_FIELDS = {"yellow": (8, 9), "green": (6, 7)}
 TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm:ss", "M/d/yyyy H:mm")
 
 
@@ -35,7 +34,7 @@ def scan_trip_csv(lines: DataFrame, last_month: str = "2019-12", first_month: st
     """Zone-era yellow and green trips parsed from raw lines with a positional, typed schema.
 
     Only the leading columns up to the zone ids are declared; further fields
-    are ignored and missing ones are null.  A value that is not a valid int
+    are ignored and missing ones are null; quotes do not protect commas.  A value that is not a valid int
     nulls only its own field.  The header (line 1) and blank lines give no row.
     """
     name = file_name(F.col("path"))
@@ -48,7 +47,7 @@ def scan_trip_csv(lines: DataFrame, last_month: str = "2019-12", first_month: st
     parsed = None
     for fam, (pu, do) in ZONE_ID_FIELDS.items():
         rows = data.where(F.col("family") == fam).select(
-            "path", "line_no", "month", F.from_csv("line", _layout_schema(pu, do), CSV_OPTIONS).alias("r"))
+            "path", "line_no", "month", F.from_csv("line", _layout_schema(pu, do), {**CSV_OPTIONS, "quote": ""}).alias("r"))
         rows = rows.select("path", "line_no", "month", "r.pickup_zone_id", "r.dropoff_zone_id")
         parsed = rows if parsed is None else parsed.unionByName(rows)
     return parsed
@@ -89,15 +88,29 @@ def extract_trip_archives(lines: DataFrame) -> DataFrame:
         .select("archive", F.col("path").alias("member"), "line_no", "line")
 
 
-def write_members(extracted: DataFrame, out_dir: str) -> None:
-    """Write each member as its own CSV text under ``out_dir/member=<name>``, in line order.
+def write_members(extracted: DataFrame, out_dir: str) -> list[str]:
+    """Write each member to ``out_dir/<archive>/<member>``, its lines in order, and return the paths.
 
-    Lines are range-partitioned by member and line number, so a very large
-    member is split over several tasks; its part files, taken in name order,
-    hold its lines in order.
+    Every member is written by one task, since it becomes one file; its part
+    file then takes the member's name.  Slashes in an archive's path become
+    underscores.
     """
-    (extracted.repartitionByRange("member", "line_no").sortWithinPartitions("member", "line_no")
-     .select("member", "line").write.mode("overwrite").partitionBy("member").text(out_dir))
+    spark, staged = extracted.sparkSession, f"{out_dir}/_parts"
+    named = extracted.withColumn("folder", F.sha2(F.concat_ws("\n", "archive", "member"), 256))
+    (named.repartition("folder").sortWithinPartitions("folder", "line_no").select("folder", "line")
+     .write.partitionBy("folder").text(staged))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = []
+    for row in named.select("archive", "member", "folder").distinct().toLocalIterator():
+        target = path(f"{out_dir}/{row.archive.replace('/', '_')}/{row.member}")
+        part = next(f.getPath() for f in files.listStatus(path(f"{staged}/folder={row.folder}"))
+                    if f.getPath().getName().startswith("part-"))
+        files.mkdirs(target.getParent())
+        if not files.rename(part, target):
+            raise OSError(f"cannot write {target}")
+        written.append(target.toString())
+    return written
 
 
 def read_zip_archives(spark, paths, batch_lines: int = 50_000) -> DataFrame:

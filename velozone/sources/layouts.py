@@ -1,122 +1,77 @@
-"""Delivered trip CSV files, read by layout.
+"""Delivered trip text: which fields of a line hold a trip's ends, and the trips read by them.
 
-Taxi and for-hire files changed their column layout over the years.  Each
-layout below is data: the file family, the months it covers and its leading
-columns, which bind by position (later columns are ignored, and a column's
-header spelling never matters).  Every layout is one CSV scan with a declared
-schema; the scans are projected to canonical columns and unioned by name.
-Timestamps that the reductions never use are read as text.
+A file's name gives its family and month; these decide the fields, whatever
+the header says.  Files of other families or months give no trips.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from velozone.functions.months import bike_file_month, trip_file_month
-
-_TYPES = {"int": T.IntegerType(), "double": T.DoubleType(), "string": T.StringType()}
-
-
-@dataclass(frozen=True)
-class Layout:
-    name: str
-    family: str
-    months: tuple[tuple[str, str], ...]
-    era: str
-    columns: tuple[tuple[str, str], ...]
-    canonical: tuple[tuple[str, str], ...]
-
-    def schema(self) -> T.StructType:
-        return T.StructType([T.StructField(n, _TYPES[t]) for n, t in self.columns])
-
-
-# Leading columns of each delivered layout (names as in the files' headers, types as read),
-# the months whose files use it, and which columns feed the canonical trip columns.
-LAYOUTS = (
-    Layout("green_13_16", "green", (("2013-01", "2016-06"),), "coord",
-           (("VendorID", "int"), ("lpep_pickup_datetime", "string"), ("Lpep_dropoff_datetime", "string"),
-            ("Store_and_fwd_flag", "string"), ("RateCodeID", "int"), ("pickup_longitude", "double"),
-            ("pickup_latitude", "double"), ("dropoff_longitude", "double"), ("dropoff_latitude", "double")),
-           (("pickup_longitude", "pickup_longitude"), ("pickup_latitude", "pickup_latitude"),
-            ("dropoff_longitude", "dropoff_longitude"), ("dropoff_latitude", "dropoff_latitude"))),
-    Layout("yellow_09_16", "yellow", (("2009-01", "2016-06"),), "coord",
-           (("VendorID", "string"), ("tpep_pickup_datetime", "string"), ("tpep_dropoff_datetime", "string"),
-            ("passenger_count", "int"), ("trip_distance", "double"), ("pickup_longitude", "double"),
-            ("pickup_latitude", "double"), ("RateCodeID", "string"), ("store_and_fwd_flag", "string"),
-            ("dropoff_longitude", "double"), ("dropoff_latitude", "double")),
-           (("pickup_longitude", "pickup_longitude"), ("pickup_latitude", "pickup_latitude"),
-            ("dropoff_longitude", "dropoff_longitude"), ("dropoff_latitude", "dropoff_latitude"))),
-    Layout("fhv_15_16", "fhv", (("2015-01", "2016-12"),), "pickup",
-           (("Dispatching_base_num", "string"), ("Pickup_date", "string"), ("locationID", "int")),
-           (("locationID", "zone_id"),)),
-    Layout("fhv_17_19", "fhv", (("2017-01", "2017-12"), ("2019-01", "2019-12")), "zone",
-           (("Dispatching_base_num", "string"), ("Pickup_DateTime", "string"), ("DropOff_datetime", "string"),
-            ("PUlocationID", "int"), ("DOlocationID", "int")),
-           (("PUlocationID", "pickup_zone_id"), ("DOlocationID", "dropoff_zone_id"))),
-    Layout("fhv_18", "fhv", (("2018-01", "2018-12"),), "zone",
-           (("Pickup_DateTime", "string"), ("DropOff_datetime", "string"), ("PUlocationID", "int"),
-            ("DOlocationID", "int")),
-           (("PUlocationID", "pickup_zone_id"), ("DOlocationID", "dropoff_zone_id"))),
-    Layout("fhvhv", "fhvhv", (("0000-01", "9999-12"),), "zone",
-           (("hvfhs_license_num", "string"), ("dispatching_base_num", "string"), ("pickup_datetime", "string"),
-            ("dropoff_datetime", "string"), ("PULocationID", "int"), ("DOLocationID", "int")),
-           (("PULocationID", "pickup_zone_id"), ("DOLocationID", "dropoff_zone_id"))),
-    Layout("green_16_19", "green", (("2016-07", "2019-12"),), "zone",
-           (("VendorID", "int"), ("lpep_pickup_datetime", "string"), ("lpep_dropoff_datetime", "string"),
-            ("store_and_fwd_flag", "string"), ("RatecodeID", "int"), ("PULocationID", "int"),
-            ("DOLocationID", "int")),
-           (("PULocationID", "pickup_zone_id"), ("DOLocationID", "dropoff_zone_id"))),
-    Layout("yellow_16_19", "yellow", (("2016-07", "2019-12"),), "zone",
-           (("VendorID", "int"), ("tpep_pickup_datetime", "string"), ("tpep_dropoff_datetime", "string"),
-            ("passenger_count", "int"), ("trip_distance", "double"), ("RatecodeID", "int"),
-            ("store_and_fwd_flag", "string"), ("PULocationID", "int"), ("DOLocationID", "int")),
-           (("PULocationID", "pickup_zone_id"), ("DOLocationID", "dropoff_zone_id"))),
-)
-
-# Bike ride files: the leading columns are the same in every year; times stay text and
-# are parsed later with every known layout.
-BIKE_COLUMNS = (("tripduration", "int"), ("starttime", "string"), ("stoptime", "string"),
-                ("start_station_id", "int"), ("start_station_name", "string"),
-                ("start_station_latitude", "double"), ("start_station_longitude", "double"),
-                ("end_station_id", "int"), ("end_station_name", "string"),
-                ("end_station_latitude", "double"), ("end_station_longitude", "double"))
-
-CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "true",
-               "ignoreTrailingWhiteSpace": "true", "recursiveFileLookup": "true"}
-
-
-def _read_csv(spark: SparkSession, root: str, schema: T.StructType, name_glob: str) -> DataFrame:
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("pathGlobFilter", name_glob).csv(root)
-            .withColumn("source_file", F.col("_metadata.file_name")))
-
-
-def read_layout(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
-    """Rows of the files below ``root`` that ``layout`` covers, with ``source_file`` and ``month``."""
-    df = _read_csv(spark, root, layout.schema(), f"{layout.family}_tripdata_*.csv")
-    month = trip_file_month("source_file")
-    covered = None
-    for first, last in layout.months:
-        c = month.between(first, last)
-        covered = c if covered is None else covered | c
-    return df.withColumn("month", month).where(covered)
-
-
-def read_era(spark: SparkSession, root: str, era: str) -> DataFrame:
-    """All delivered taxi rows of one era (``coord``, ``pickup`` or ``zone``) in canonical columns."""
-    out = None
-    for layout in (lo for lo in LAYOUTS if lo.era == era):
-        df = read_layout(spark, root, layout).select(
-            "source_file", "month", *[F.col(src).alias(dst) for src, dst in layout.canonical])
-        out = df if out is None else out.unionByName(df)
-    return out
-
 
-def read_bike_files(spark: SparkSession, root: str) -> DataFrame:
-    """Bike ride files below ``root`` with their file name and the month their name gives."""
-    schema = T.StructType([T.StructField(n, _TYPES[t]) for n, t in BIKE_COLUMNS])
-    df = _read_csv(spark, root, schema, "*-tripdata.csv")
-    return df.withColumn("file_month", bike_file_month("source_file"))
+from velozone.functions.csv import clean_field, split_fields
+from velozone.functions.months import file_name, month_of, parse_local_time
+from velozone.settings import COORD_ERA_END, ZONE_ERA_START
+
+#: Fields, from 1, with the zone ids of pickup and dropoff in yellow and green files of the zone era.
+ZONE_ID_FIELDS = {"yellow": (8, 9), "green": (6, 7)}
+_LAST_MONTH = "2019-12"
+
+
+def _fields_of(family: Column, month: Column) -> tuple[Column, Column]:
+    """Arrays of field numbers: longitude and latitude of both ends, and zone ids of both ends."""
+    numbers = lambda *n: F.array(*[F.lit(k) for k in n])
+    year = F.substring(month, 1, 4)
+    points = month <= COORD_ERA_END
+    zones = month.between(ZONE_ERA_START, _LAST_MONTH)
+    coordinates = F.when((family == "yellow") & (month >= "2009-01") & points, numbers(6, 7, 10, 11)) \
+        .when((family == "green") & (month >= "2013-01") & points, numbers(6, 7, 8, 9))
+    ids = F.when(family == "fhvhv", numbers(5, 6))
+    for name, places in ZONE_ID_FIELDS.items():
+        ids = ids.when((family == name) & zones, numbers(*places))
+    ids = ids.when((family == "fhv") & year.isin("2015", "2016"), numbers(3)) \
+        .when((family == "fhv") & (year == "2018"), numbers(3, 4)) \
+        .when((family == "fhv") & year.isin("2017", "2019"), numbers(4, 5))
+    return coordinates, ids
+
+
+def _value(fields: Column, number: Column, kind: str) -> Column:
+    """A field as a number of type ``kind``; null if it is missing or written otherwise."""
+    text = clean_field(F.get(fields, number - 1))
+    form = r"^[+-]?\d+$" if kind == "int" else r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+    return F.when(text.rlike(form), text.try_cast(kind))
+
+
+def delivered_trips(lines: DataFrame) -> DataFrame:
+    """Taxi and for-hire trips of every layout: ``path, line_no, month``, coordinates and zone ids of both ends.
+
+    ``month`` is that of the file name, or ``''`` if more text follows it, as
+    in revised files.  Header and blank lines give no trip; a value that is
+    missing or not of its type is null.
+    """
+    name = file_name("path")
+    part = lambda group: F.regexp_extract(name, r"^(yellow|green|fhv|fhvhv)_tripdata_(\d{4}-\d{2})(.*)\.csv$", group)
+    rows = lines.where(F.col("archive").isNull() & (F.col("line_no") > 1) & (F.trim("line") != "")).select(
+        "path", "line_no", "line", part(1).alias("family"), part(2).alias("named"), part(3).alias("rest"))
+    plain_only = F.col("family").isin("yellow", "green") & F.col("named").between("2016-01", "2016-09")
+    coordinates, ids = _fields_of(F.col("family"), F.col("named"))
+    rows = rows.where((F.col("family") != "") & ~(plain_only & (F.col("rest") != ""))) \
+        .withColumns({"at": coordinates, "ids": ids}).where(F.col("at").isNotNull() | F.col("ids").isNotNull()) \
+        .withColumn("fields", split_fields(F.col("line")))
+    ends = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
+    return rows.select(
+        "path", "line_no", F.when(F.col("rest") == "", F.col("named")).otherwise("").alias("month"),
+        *[_value(F.col("fields"), F.get("at", F.lit(i)), "double").alias(c) for i, c in enumerate(ends)],
+        *[_value(F.col("fields"), F.get("ids", F.lit(i)), "int").alias(c)
+          for i, c in enumerate(["pickup_zone_id", "dropoff_zone_id"])])
+
+
+def delivered_rides(members: DataFrame) -> DataFrame:
+    """Bike rides from the lines of archive members, with the columns of ingested rides."""
+    rows = members.where((F.col("line_no") > 1) & (F.trim("line") != "")).withColumn("fields", split_fields(F.col("line")))
+    month = lambda number: month_of(parse_local_time(clean_field(F.get("fields", F.lit(number - 1)))))
+    value = lambda number, kind: _value(F.col("fields"), F.lit(number), kind)
+    return rows.select(
+        "archive", "member", "line_no", month(2).alias("start_month"), month(3).alias("end_month"),
+        value(4, "int").alias("start_id"), value(6, "double").alias("start_latitude"), value(7, "double").alias("start_longitude"),
+        value(8, "int").alias("end_id"), value(10, "double").alias("end_latitude"), value(11, "double").alias("end_longitude"))

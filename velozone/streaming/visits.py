@@ -62,7 +62,13 @@ def bike_visit_ends(bike_rows: DataFrame) -> DataFrame:
 def _upsert_counts(table: VersionedTable, key: list[str]):
     """``foreachBatch`` sink: replace the rows of the keys in the batch, null keys included."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
+        batch = batch.persist()  # read twice below, and its counting must not run twice
+        try:
+            store(batch, batch_id + 1)
+        finally:
+            batch.unpersist()
+
+    def store(batch: DataFrame, version: int) -> None:
         base = table.latest_before(version)
         if base is None:
             merged = batch
