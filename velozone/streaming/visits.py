@@ -139,15 +139,19 @@ def start_hourly_pickups_stream(spark: SparkSession, zone_folder: str, out: str,
                                 available_now: bool = True) -> StreamingQuery:
     """Pickups per known zone and event-time hour; an hour is emitted once the watermark passes it.
 
-    Rows arriving more than ``watermark`` behind the latest pickup seen are
-    dropped by design; repeated deliveries inside the watermark count once.
+    Files are expected month by month.  Pickups outside their file's month are
+    dropped, except in the stretch of ``watermark`` before it, so the result
+    does not depend on how many files a trigger takes.  Repeated deliveries
+    inside the watermark count once.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     rows = read_trip_stream(spark, "taxi_zone_rows", zone_folder, max_files_per_trigger)
+    month = F.to_timestamp(F.concat(trip_file_month("source_file"), F.lit("-01")), "yyyy-MM-dd")
     trips = rows.where(F.col("pickup_datetime").isNotNull()
                        & F.col("pu_location_id").between(KNOWN_ZONE_MIN, KNOWN_ZONE_MAX)) \
         .select("source_file", "line_no", F.col("pickup_datetime").cast("timestamp").alias("ts"),
                 F.col("pu_location_id").alias("zone_id")) \
+        .where((F.col("ts") >= month - F.expr(f"INTERVAL {watermark}")) & (F.col("ts") < F.add_months(month, 1))) \
         .withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["source_file", "line_no"])
     hourly = trips.groupBy(F.window("ts", "1 hour"), "zone_id").agg(F.count(F.lit(1)).alias("pickups")) \
         .select("zone_id", F.col("window.start").alias("hour_start"), "pickups")
