@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velozone.functions.months import month_of, parse_local_time, trip_file_month
+from velozone.functions.months import bike_file_month, month_of, parse_local_time, trip_file_month
 from velozone.operators import approx
 from velozone.operators import businesses as biz
 from velozone.operators import graphs
 from velozone.operators import learning as learn
+from velozone.operators import planning as plan
 from velozone.operators import quality as qual
 from velozone.operators import geometry as geo
 from velozone.operators import reports as rep
@@ -25,13 +26,20 @@ from velozone.plans.layers import Layers
 from velozone.session import new_run_dir
 from velozone.sinks.tables import read_back, replace_table
 from velozone.settings import (COORD_ERA_END, GRID_DECIMALS, KNOWN_ZONE_MAX, KNOWN_ZONE_MIN, SEARCH_LIMIT,
-                               SEARCH_RADIUS_M)
+                               SEARCH_RADIUS_M, ZONE_ERA_END, ZONE_ERA_START)
 from velozone.sources import csv_text as csvt
 from velozone.sources import layouts
 from velozone.sources import trips
 from velozone.sources.zones import ingest_zones
 
 
+def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to shared storage and read back, for jobs that go over it several times."""
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- ingestion
 
 def ingest_bike_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -506,7 +514,7 @@ def station_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_demand_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones grouped by their hour-of-week pickup profile with k-means."""
-    profile = vis.zone_hour_profile(Layers(spark, tables_dir).inputs.taxi_zone_rows)
+    profile = _stored(spark, vis.zone_hour_profile(Layers(spark, tables_dir).inputs.taxi_zone_rows), "profiles")
     return learn.zone_demand_clusters(learn.hour_of_week_profiles(profile))
 
 
@@ -517,6 +525,14 @@ def bike_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.bike_demand_model(totals, layers.business_zone_stats)
 
 
+def zone_month_bike_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's bike visits per zone, and the last year's as the same model would have forecast them."""
+    layers = Layers(spark, tables_dir)
+    last = layers.inputs.bike_rides.select(F.max(bike_file_month("source_file"))).first()[0]
+    totals = st.zone_month_totals(layers.taxi_zone_months, layers.bike_zone_months)
+    history = learn.forecast_features(layers.zones, totals, layers.business_zone_stats, last)
+    return learn.zone_month_bike_forecast(_stored(spark, history, "forecast"))
+
 
 # ---------------------------------------------------------------- stored layers
 
@@ -612,3 +628,31 @@ def reduce_delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four staging tables reduced from the raw text of delivered taxi files and bike archives."""
     wh = jobs.Warehouse(new_run_dir(spark, "delivered"))
     return jobs.reduce_delivered_files(spark, Layers(spark, tables_dir).inputs.trip_file_lines, wh)
+
+
+# ---------------------------------------------------------------- planning the bike network
+
+def station_dock_needs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes and free docks each station needs at the start of a day so that it never runs empty or full."""
+    return plan.station_dock_needs(Layers(spark, tables_dir).inputs.bike_rides)
+
+
+def zone_pair_bike_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxi trips and bike rides from zone to zone, to find routes taken by taxi but hardly by bike."""
+    layers = Layers(spark, tables_dir)
+    return plan.zone_pair_bike_share(layers.zone_trips, layers.bike_trips, layers.stations, layers.zones,
+                                     ZONE_ERA_START, ZONE_ERA_END)
+
+
+def trip_end_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many trip ends of each source and month reach the zone statistics, and why the others do not."""
+    layers = Layers(spark, tables_dir)
+    return plan.trip_end_accounting(vis.coord_endpoints(layers.coord_trips), layers.zone_trips, layers.pickup_trips,
+                                    layers.station_visits, layers.stations, layers.station_zones, layers.zones)
+
+
+def next_station_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 15 sites where new bike stations would reach the most taxi demand that no station serves."""
+    layers = Layers(spark, tables_dir)
+    points = _stored(spark, plan.demand_points(layers.grid_visits, layers.zones), "demand_points")
+    return plan.next_station_sites(spark, _stored(spark, plan.site_candidates(points, layers.stations), "sites"))

@@ -78,6 +78,9 @@ QUERY_SQL = {
     "refresh_all_layers": "zone_stats",
     "replace_layer_table": "taxi_zone_months",
     "zone_adjacency": "shared_zone_boundaries",
+    "station_dock_needs": "station_day_balances",
+    "zone_pair_bike_share": "taxi_and_bike_zone_pairs",
+    "trip_end_accounting": "trip_end_fates",
 }
 
 

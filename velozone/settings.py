@@ -38,8 +38,9 @@ SEARCH_LIMIT = 50
 # Mean Earth radius (IUGG) used for great-circle distances, in metres.
 EARTH_RADIUS_M = 6371008.8
 
-# First month of the zone-id era of taxi files; earlier files carry coordinates.
+# First and last month of the zone-id era of taxi files; earlier files carry coordinates.
 ZONE_ERA_START = "2016-07"
+ZONE_ERA_END = "2019-12"
 COORD_ERA_END = "2016-06"
 
 # Bike ride timestamps appear in these layouts over the years (Spark datetime patterns).
