@@ -152,3 +152,13 @@ def test_interrupted_refresh_rerun_matches_a_clean_run(spark, sf_small, tmp_dir)
         a = spark.read.parquet(broken.path(layer, table))
         b = spark.read.parquet(clean.path(layer, table))
         assert _same(a, b.select(*a.columns))
+
+
+def test_landing_keeps_each_trip_once_over_replays_and_empty_batches(spark, tmp_dir):
+    schema, folder = "source_file string, line_no long, month string", os.path.join(tmp_dir, "landed")
+    # Made-up deliveries: none, then a file without a month in its name, then a repeat of it with one new line.
+    deliveries = [[], [("x.csv", 1, ""), ("x.csv", 1, ""), (None, 1, None)], [("x.csv", 1, ""), ("x.csv", 2, ""), (None, 1, None)]]
+    for number in (0, 1, 1, 2, 2):
+        new = sv.land_new_trips(spark.createDataFrame(deliveries[number], schema), number, folder)
+        assert {tuple(r) for r in new.collect()} == [set(), {("x.csv", 1, ""), (None, 1, None)}, {("x.csv", 2, "")}][number]
+    assert spark.read.parquet(folder).count() == 3

@@ -57,9 +57,11 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Rewrite only the partitions that ``df`` has rows for; others stay untouched (one file each)."""
-    (_encode(df.repartition(*partition_by), partition_by).write.mode("overwrite")
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], file_per_partition: bool = True) -> None:
+    """Rewrite only the partitions that ``df`` has rows for; others stay untouched."""
+    if file_per_partition:
+        df = df.repartition(*partition_by)
+    (_encode(df, partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
@@ -136,23 +138,6 @@ def merge_latest(table: VersionedTable, changes: DataFrame, key: list[str], vers
     return table.read(nxt)
 
 
-def upsert_by_key(table: VersionedTable, updates: DataFrame, key: list[str], version: int) -> DataFrame:
-    """Replace the stored rows of every key present in ``updates`` and write ``version``.
-
-    The base is the newest version before ``version``, so replaying a version
-    (after a restart) gives the same table.
-    """
-    base = table.latest_before(version)
-    current = None if base is None else table.read(base)
-    if current is None:
-        merged = updates
-    else:
-        kept = current.join(updates.select(*key), key, "left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
-    table.write(version, merged)
-    return table.read(version)
-
-
 def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict,
                        column_types: str | None = None, num_partitions: int | None = None) -> None:
     """Replace a relational table through Spark's JDBC writer.

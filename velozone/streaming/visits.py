@@ -1,12 +1,11 @@
 """Structured Streaming jobs over arriving trip files.
 
-Sources are folders of Parquet trip files read with a declared schema.
-Repeated deliveries are removed with streaming de-duplication on
-``(source_file, line_no)`` (its state lives in the state store, checkpointed
-with the query), so a line seen again in a later batch never counts twice.
-Running counts are upserted into a versioned result table by key; a batch
-replayed after a restart rewrites the same version, so results are exactly
-once across restarts.
+Sources are folders of Parquet trip files read with a declared schema.  Every
+batch lands its trips under its own number, without those that an earlier batch
+landed, so a line delivered again never counts twice and no state
+is kept between batches.  Visits are counted from the newly landed trips alone
+and stored per batch; readers add the batches up.  A batch replayed after a
+restart rewrites its own partitions, so results are exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -14,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
-from velozone.functions.months import month_of, parse_local_time, trip_file_month
+from velozone.functions.months import bike_file_month, trip_file_month
+from velozone.operators.visits import filter_known_zones, station_visits, zone_id_visits
 from velozone.settings import KNOWN_ZONE_MAX, KNOWN_ZONE_MIN, ZONE_ERA_START
-from velozone.sinks.tables import VersionedTable
+from velozone.sinks.tables import decode, replace_partitions
 from velozone.sources.tables import SCHEMAS
+from velozone.sources.trips import TRIP_KEY, bike_trip_columns, distinct_trips
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -31,107 +33,83 @@ def read_trip_stream(spark: SparkSession, table: str, folder: str, max_files_per
     return reader.parquet(folder)
 
 
-def zone_visit_ends(zone_rows: DataFrame, pickup_rows: DataFrame,
-                    lo: int = KNOWN_ZONE_MIN, hi: int = KNOWN_ZONE_MAX) -> DataFrame:
-    """Known-zone visit ends of zone-era trips and single-zone for-hire trips, each trip once."""
-    zone = zone_rows.select("source_file", "line_no", trip_file_month("source_file").alias("month"),
-                            F.col("pu_location_id").alias("pu"), F.col("do_location_id").alias("do")) \
-        .where(F.col("month") >= ZONE_ERA_START)
-    single = pickup_rows.select("source_file", "line_no", trip_file_month("source_file").alias("month"),
-                                F.col("location_id").alias("pu"), F.lit(None).cast("int").alias("do"))
-    trips = zone.withColumn("two_ends", F.lit(True)).unionByName(single.withColumn("two_ends", F.lit(False))) \
-        .dropDuplicates(["source_file", "line_no"])
-    ends = trips.select("month", F.explode(F.when(F.col("two_ends"), F.array("pu", "do"))
-                                           .otherwise(F.array("pu"))).alias("zone_id"))
-    return ends.where(F.col("zone_id").between(lo, hi))
-
-
-def bike_visit_ends(bike_rows: DataFrame) -> DataFrame:
-    """Start and end visits of every ride, each ride once."""
-    rides = bike_rows.select(
-        "source_file", "line_no",
-        month_of(parse_local_time("starttime")).alias("start_month"),
-        month_of(parse_local_time("stoptime")).alias("end_month"),
-        F.col("start_station_id").alias("start_id"), F.col("end_station_id").alias("end_id"),
-    ).dropDuplicates(["source_file", "line_no"])
-    return rides.select(F.inline(F.array(
-        F.struct(F.col("start_month").alias("month"), F.col("start_id").alias("station_id")),
-        F.struct(F.col("end_month").alias("month"), F.col("end_id").alias("station_id")))))
-
-
-def _upsert_counts(table: VersionedTable, key: list[str]):
-    """``foreachBatch`` sink: replace the rows of the keys in the batch, null keys included."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # read twice below, and its counting must not run twice
-        try:
-            store(batch, batch_id + 1)
-        finally:
-            batch.unpersist()
-
-    def store(batch: DataFrame, version: int) -> None:
-        base = table.latest_before(version)
-        if base is None:
-            merged = batch
-        else:
-            current = table.read(base)
-            cond = None
-            for k in key:
-                c = current[k].eqNullSafe(batch[k])
-                cond = c if cond is None else cond & c
-            merged = current.join(batch, cond, "left_anti").unionByName(batch)
-        table.write(version, merged)
-    return sink
+def _landed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    table = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(folder)
+    return decode(table, ["month"])
 
 
-def start_count_stream(counts: DataFrame, key: list[str], result_root: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Run a running-count aggregation, upserting changed keys into ``result_root`` each batch."""
-    table = VersionedTable(counts.sparkSession, result_root)
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(_upsert_counts(table, key))
+def land_new_trips(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """Store the trips of a batch that no earlier batch has, by file month, and return them read back.
+
+    Only trips landed for the same file months are looked at.
+    """
+    spark, month = batch.sparkSession, F.coalesce("month", F.lit(""))
+    trips = distinct_trips(batch).persist()  # read for its months, then landed
+    try:
+        new = trips
+        if batch_id > 0:
+            months = [r[0] for r in trips.select(month).distinct().collect()]
+            earlier = _landed(spark, folder, batch.schema).where((F.col("batch") < batch_id) & month.isin(months)) \
+                .select(*[F.col(k).alias(f"landed_{k}") for k in TRIP_KEY])
+            same = F.col("source_file").eqNullSafe(F.col("landed_source_file")) \
+                & F.col("line_no").eqNullSafe(F.col("landed_line_no"))
+            new = trips.join(earlier, same, "left_anti")
+        replace_partitions(new.withColumn("batch", F.lit(batch_id)), folder, ["month", "batch"], file_per_partition=False)
+    finally:
+        trips.unpersist()
+    return _landed(spark, folder, batch.schema).where(F.col("batch") == batch_id).drop("batch")
+
+
+def _start(trips: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = trips.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _count_new_trips(result_root: str, count):
+    """``foreachBatch`` sink: land the new trips and store their ``count``."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = land_new_trips(batch, batch_id, f"{result_root}/trips")
+        count(new).write.mode("overwrite").parquet(f"{result_root}/visits/batch={batch_id}")
+    return sink
+
+
 def start_zone_visits_stream(spark: SparkSession, zone_folder: str, pickup_folder: str, result_root: str,
                              checkpoint: str, max_files_per_trigger: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Keep visits per month and known zone current as zone-era and for-hire files arrive."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    ends = zone_visit_ends(read_trip_stream(spark, "taxi_zone_rows", zone_folder, max_files_per_trigger),
-                           read_trip_stream(spark, "fhv_pickup_rows", pickup_folder, max_files_per_trigger))
-    counts = ends.groupBy("month", "zone_id").agg(F.count(F.lit(1)).alias("visits"))
-    return start_count_stream(counts, ["month", "zone_id"], result_root, checkpoint, available_now)
+    month = trip_file_month("source_file").alias("month")
+    zone = read_trip_stream(spark, "taxi_zone_rows", zone_folder, max_files_per_trigger).select(
+        "source_file", "line_no", month, F.array("pu_location_id", "do_location_id").alias("zone_ids")) \
+        .where(F.col("month") >= ZONE_ERA_START)
+    single = read_trip_stream(spark, "fhv_pickup_rows", pickup_folder, max_files_per_trigger).select(
+        "source_file", "line_no", month, F.array("location_id").alias("zone_ids"))
+
+    def count(trips: DataFrame) -> DataFrame:
+        return zone_id_visits(filter_known_zones(trips.select("month", F.explode("zone_ids").alias("zone_id"))))
+
+    return _start(zone.unionByName(single), _count_new_trips(result_root, count), checkpoint, available_now)
 
 
 def start_station_visits_stream(spark: SparkSession, bike_folder: str, result_root: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None,
                                 available_now: bool = True) -> StreamingQuery:
     """Maintain monthly visits per bike station as ride files arrive (null groups kept)."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    ends = bike_visit_ends(read_trip_stream(spark, "bike_rides", bike_folder, max_files_per_trigger))
-    counts = ends.groupBy("month", "station_id").agg(F.count(F.lit(1)).alias("visits"))
-    return start_count_stream(counts, ["month", "station_id"], result_root, checkpoint, available_now)
+    rides = bike_trip_columns(read_trip_stream(spark, "bike_rides", bike_folder, max_files_per_trigger)).select(
+        "source_file", "line_no", bike_file_month("source_file").alias("month"),
+        "start_month", "end_month", "start_id", "end_id")
+    return _start(rides, _count_new_trips(result_root, station_visits), checkpoint, available_now)
 
 
 def start_trip_landing_stream(spark: SparkSession, zone_folder: str, landed: str, checkpoint: str,
                               max_files_per_trigger: int | None = None,
                               available_now: bool = True) -> StreamingQuery:
-    """Land each zone-era trip exactly once into a month-partitioned Parquet table.
-
-    The file sink commits each batch in its own log, so replayed batches are
-    not written twice; de-duplication state removes repeated deliveries.
-    """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    """Land each zone-era trip exactly once into a Parquet table partitioned by month and batch."""
     rows = read_trip_stream(spark, "taxi_zone_rows", zone_folder, max_files_per_trigger)
     trips = rows.select("source_file", "line_no", trip_file_month("source_file").alias("month"),
                         F.col("pu_location_id").alias("pickup_zone_id"),
-                        F.col("do_location_id").alias("dropoff_zone_id"), "pickup_datetime") \
-        .dropDuplicates(["source_file", "line_no"])
-    writer = trips.writeStream.format("parquet").option("path", landed).option("checkpointLocation", checkpoint) \
-        .partitionBy("month").outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+                        F.col("do_location_id").alias("dropoff_zone_id"), "pickup_datetime")
+    return _start(trips, lambda batch, batch_id: land_new_trips(batch, batch_id, landed), checkpoint, available_now)
 
 
 def start_hourly_pickups_stream(spark: SparkSession, zone_folder: str, out: str, checkpoint: str,
@@ -161,6 +139,8 @@ def start_hourly_pickups_stream(spark: SparkSession, zone_folder: str, out: str,
     return writer.start()
 
 
-def read_count_table(spark: SparkSession, result_root: str) -> DataFrame | None:
-    """The newest complete version of a streamed count table."""
-    return VersionedTable(spark, result_root).read()
+def read_count_table(spark: SparkSession, result_root: str) -> DataFrame:
+    """Visits counted so far by a stream, over all of its batches."""
+    counts = spark.read.parquet(f"{result_root}/visits")
+    keys = [c for c in counts.columns if c not in ("visits", "batch")]
+    return counts.groupBy(*keys).agg(F.sum("visits").alias("visits"))
