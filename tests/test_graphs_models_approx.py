@@ -52,6 +52,14 @@ def test_connected_components_match_union_find(spark):
     assert got == expected
 
 
+def test_connected_components_of_a_long_chain_take_few_rounds(spark):
+    chain = np.random.default_rng(3).permutation(2000).tolist()
+    e = spark.createDataFrame(list(zip(chain, chain[1:])), "a int, b int")
+    nodes = spark.range(2000).select(F.col("id").cast("int").alias("node"))
+    got = graphs.connected_components(e, nodes, max_iter=15).collect()
+    assert len(got) == 2000 and {r.component for r in got} == {0}
+
+
 def test_station_components_on_data(spark, sf_mid):
     comps = catalog.station_components(spark, sf_mid).toPandas()
     assert comps.station_id.is_unique

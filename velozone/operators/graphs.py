@@ -68,9 +68,10 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
 def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 100) -> DataFrame:
     """Label every node with the least node id of its connected component (undirected).
 
-    Alternates min-label propagation over edges with pointer jumping
-    (a node adopts its label's label), so long chains shrink by half each
-    round.  Stops when no label changes.  Output: ``node, component``.
+    In each round a node takes the least label around it and hands that to the
+    node its old label names, so whole groups merge at once; then it adopts its
+    label's label.  Long chains thus need few rounds (about ten for thousands
+    of nodes).  Stops when no label changes.  Output: ``node, component``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -81,8 +82,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 100
     for _ in range(max_iter):
         neighbour = und.join(labels.withColumnRenamed("node", "src"), "src") \
             .groupBy("dst").agg(F.min("label").alias("nl"))
-        prop = labels.join(neighbour, labels["node"] == neighbour["dst"], "left") \
-            .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        seen = labels.join(neighbour, labels["node"] == neighbour["dst"], "left") \
+            .select("node", "label", F.least("label", F.coalesce("nl", "label")).alias("least"))
+        prop = seen.select(F.explode(F.array("node", "label")).alias("node"), "least") \
+            .groupBy("node").agg(F.min("least").alias("label"))
         jump = prop.join(prop.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left") \
             .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
         changed = jump.join(labels.withColumnRenamed("label", "old"), "node") \
