@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from velozone.plans import catalog
 from velozone.plans import jobs
 from velozone.plans.layers import Layers
-from velozone.sinks.tables import read_back, replace_partitions, replace_table
+from velozone.sinks.tables import content_digest, read_back, replace_partitions, replace_table
 from velozone.sources.tables import Inputs, SCHEMAS
 from velozone.streaming import visits as sv
 
@@ -47,6 +47,38 @@ def test_replace_table_drops_old_partitions(spark, tmp_dir):
     assert got == {("2019-02", 9, 9), ("", 3, 2)}
 
 
+def test_staging_tables_read_back_as_written(spark, sf_small, tmp_dir):
+    wh, inputs = jobs.Warehouse(tmp_dir), Inputs(spark, sf_small)
+    report = {r.table_name: r for r in jobs.write_staging_tables(spark, inputs, wh).collect()}
+    expected = {"stations": catalog.stations, "station_visits": catalog.station_visits,
+                "grid_visits": catalog.grid_visits, "zone_id_visits": catalog.zone_id_visits}
+    assert set(report) == set(expected)
+    for name, query in expected.items():
+        fresh = query(spark, sf_small)
+        stored = read_back(spark, wh.path("staging", name), partition_by=["month"]).select(*fresh.columns)
+        assert report[name].identical and report[name].rows == fresh.count() and _same(stored, fresh)
+
+
+def test_content_digest_notices_changed_and_repeated_rows(spark):
+    digest = lambda rows: spark.createDataFrame(rows, "a int, b string").agg(*content_digest(["a", "b"])).first()
+    rows = [(1, "x"), (2, None), (2, None)]
+    assert digest(rows) == digest(rows[::-1])
+    assert len({digest(r) for r in (rows, rows[:2], [(1, "x"), (1, "x"), (2, None)], [(1, "y"), *rows[1:]], [])}) == 5
+
+
+def test_geometry_tables_keep_zones_and_store_rejects(spark, sf_small, tmp_dir):
+    inputs, wh = Inputs(spark, sf_small), jobs.Warehouse(tmp_dir)
+    shapes = inputs.zone_shapes
+    bad = shapes.limit(1).withColumns({"shape_type": F.lit("Point"), "objectid": F.lit(999).cast(shapes.schema["objectid"].dataType)})
+    stored = jobs.prepare_zone_table(spark, shapes.unionByName(bad), wh)
+    assert stored.schema == jobs.ZONE_TABLE
+    assert _same(stored, jobs.write_geometry_tables(spark, inputs, jobs.Warehouse(f"{tmp_dir}/clean")))
+    assert stored.count() == shapes.count()
+    assert [r.zone_id for r in spark.read.parquet(wh.path("staging", "zone_rejects")).collect()] == [999]
+    points = spark.read.parquet(f"{tmp_dir}/clean/staging/businesses")
+    assert points.where("geometry.x = longitude AND geometry.y = latitude").count() == points.count() > 0
+
+
 def test_venue_merge_in_any_batches_equals_latest(spark, sf_small, tmp_dir):
     directory = Inputs(spark, sf_small).venue_directory
     expected = catalog.venue_latest_versions(spark, sf_small)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,8 @@ from velozone.operators import geometry as geo
 from velozone.operators import reports as rep
 from velozone.operators import statistics as st
 from velozone.operators import visits as vis
-from velozone.sinks.tables import VersionedTable, merge_latest, read_back, replace_partitions, replace_table
+from velozone.sinks.tables import (VersionedTable, content_digest, merge_latest, read_back, replace_partitions,
+                                   replace_table)
 from velozone.sources import businesses as bsrc
 from velozone.sources import trips
 from velozone.sources.csv_text import extract_trip_archives
@@ -91,11 +92,13 @@ def prepare_business_table(spark: SparkSession, search_responses: DataFrame, wh:
 
 # ---------------------------------------------------------------- trip reduction
 
-def reduce_trip_files(spark: SparkSession, inputs: Inputs, wh: Warehouse, extent=DEFAULT_EXTENT) -> dict[str, str]:
+def reduce_trip_files(spark: SparkSession, inputs: Inputs, wh: Warehouse, extent=DEFAULT_EXTENT,
+                      written: dict[str, Observation] | None = None) -> dict[str, str]:
     """The weekly trip reduction: four staging tables from all trip eras and bike rides.
 
     De-duplicated bike rides feed two tables, so they are stored once and
-    both reductions read the stored copy.
+    both reductions read the stored copy.  ``written`` may hold an observation
+    for each table, to learn what was written (see :func:`replace_table`).
     """
     bike_path = wh.path("staging", "bike_trips")
     replace_table(trips.ingest_bike_trips(inputs.bike_rides), bike_path)
@@ -111,7 +114,7 @@ def reduce_trip_files(spark: SparkSession, inputs: Inputs, wh: Warehouse, extent
     paths = {}
     for name, (df, parts) in outputs.items():
         paths[name] = wh.path("staging", name)
-        replace_table(df, paths[name], partition_by=parts)
+        replace_table(df, paths[name], partition_by=parts, written=(written or {}).get(name))
     return paths
 
 
@@ -263,23 +266,18 @@ def merge_venue_directory(spark: SparkSession, batch: DataFrame, table_root: str
 
 
 def write_staging_tables(spark: SparkSession, inputs: Inputs, wh: Warehouse) -> DataFrame:
-    """Run the trip reduction and report, per staging table, its rows and whether the stored
-    copy equals a fresh computation (both directions of ``exceptAll``)."""
-    paths = reduce_trip_files(spark, inputs, wh)
-    bike = trips.ingest_bike_trips(inputs.bike_rides)
-    fresh = {
-        "stations": vis.stations(bike),
-        "station_visits": vis.station_visits(bike),
-        "grid_visits": vis.grid_visits(trips.ingest_coord_trips(inputs.taxi_point_rows)),
-        "zone_id_visits": vis.zone_id_visits(vis.filter_known_zones(vis.trip_endpoints(
-            trips.ingest_zone_trips(inputs.taxi_zone_rows), trips.ingest_pickup_trips(inputs.fhv_pickup_rows)))),
-    }
+    """Run the trip reduction and report, per staging table, its rows and whether it reads back as written.
+
+    Rows are counted and summed into a checksum on their way into the table,
+    so nothing is computed twice; only the stored tables are read again.
+    """
+    written = {name: Observation() for name in ("stations", "station_visits", "grid_visits", "zone_id_visits")}
+    reduce_trip_files(spark, inputs, wh, written=written)
     rows = []
-    for name, df in fresh.items():
-        stored = _staging(spark, wh, name).select(*df.columns)
-        n = stored.count()
-        same = stored.exceptAll(df).isEmpty() and df.exceptAll(stored).isEmpty()
-        rows.append((name, n, same))
+    for name, observed in written.items():
+        stored = _staging(spark, wh, name)
+        found = stored.agg(*content_digest(sorted(stored.columns))).first().asDict()
+        rows.append((name, found["rows"], found == observed.get))
     return spark.createDataFrame(rows, "table_name string, rows bigint, identical boolean")
 
 

@@ -15,7 +15,7 @@ restored on read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,8 +36,15 @@ def decode(df: DataFrame, columns) -> DataFrame:
     return df
 
 
+def content_digest(columns: list[str]) -> list[Column]:
+    """Aggregates ``rows`` and ``checksum`` that agree for equal rows in any order, repeats included."""
+    return [F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(F.xxhash64(*columns).cast("decimal(20,0)")), F.lit(0)).cast("string").alias("checksum")]
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  sort_by: list[str] | None = None, file_per_partition: bool = True) -> None:
+                  sort_by: list[str] | None = None, file_per_partition: bool = True,
+                  written: Observation | None = None) -> None:
     """Replace the table at ``path`` as a whole with ``df``.
 
     ``sort_by`` orders the rows in storage (a global sort, so readers of the
@@ -46,11 +53,14 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     instead of one per task; the layer tables partitioned by month hold at
     most a grid's or a zone table's rows per month.  Pass
     ``file_per_partition=False`` for tables whose partitions are large.
+    ``written`` receives the ``content_digest`` of the rows as they are written.
     """
     if sort_by:
         df = df.orderBy(*sort_by)
     elif partition_by and file_per_partition:
         df = df.repartition(*partition_by)
+    if written is not None:
+        df = df.observe(written, *content_digest(sorted(df.columns)))
     writer = _encode(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
