@@ -49,3 +49,13 @@ def test_table_of_pages(frame, spark):
     assert sorted(map(str, out.collect())) == sorted(map(str, [
         *[r for r in spark.createDataFrame([(1, "u", "x"), (1, "u", "x"), (2, None, None), (None, "u", "")], out.schema).collect()]]))
     assert extract_text(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_malformed_markup_keeps_text_and_stays_fast():
+    assert visible_text("<p title='it>Hello</p>there") == "Hello\n\nthere"  # the quote is never closed
+    assert visible_text("a <!-- b > c") == "a" and visible_text("a > b </p") == "a > b"
+    words = [f"w{i}" for i in range(20_000)]
+    assert visible_text("".join(f"<div><b>{w} </i>" for w in words)).split() == words
+    assert visible_text("".join(f"<blockquote>{w}" for w in words[:3000])).split() == words[:3000]
+    assert visible_text("<i hidden>" + "<b>" * 3000 + "x" + "</b>" * 3000 + "y</i>z") == "z"
+    assert len(visible_text("<a " * 200_000)) == 600_000 - 1

@@ -15,7 +15,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[!?/][^>]*+>?""", re.S)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+(?=>)|[^>]*+)>|<[!?/][^>]*+>?""", re.S)
 _HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|(?:^|\s)type\s*=\s*["']?hidden\b|style\s*=\s*["'][^"']*?(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
 _START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(-?\d{1,9})""", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -40,6 +40,8 @@ IMPLIED = {tag: (set(ends.split()), set(bounds.split())) for tag, (ends, bounds)
 _P = ({"p"}, set("button td th caption table li dd dt div object".split()))
 _SCOPE = {"td": {"table"}, "th": {"table"}, "tr": {"table"}, "li": {"ul", "ol", "menu"}, "p": _P[1]}
 _BREAK = object()
+#: Elements nested deeper than this end where the next one begins, as in browsers; all text stays.
+_MAX_DEPTH = 512
 
 
 class _Block:
@@ -152,8 +154,13 @@ def _close(element: _Element, parent: _Element) -> None:
 
 
 def visible_text(html: str | None) -> str:
-    """The text that a reader of the page sees."""
+    """The text that a reader of the page sees.
+
+    A tag whose quotes do not match ends at its first ``>``; one that never
+    ends is text, but a comment or end tag that never ends hides what follows.
+    """
     html = html or ""
+    last = html.rfind(">") + 1  # no tag ends beyond it
     stack, at = [_Element("#page", False)], 0
 
     def end(tags: set[str], bounds: set[str], all_: bool = False) -> None:
@@ -167,10 +174,12 @@ def visible_text(html: str | None) -> str:
             elif stack[depth].tag in bounds:
                 return
 
-    while match := _MARKUP.search(html, at):
+    while match := _MARKUP.search(html, at, last):
         if match.start() > at and not stack[-1].hidden:
             stack[-1].content.append(unescape(html[at:match.start()]).replace("\0", ""))
         at = match.end()
+        if match[0].startswith("<!--") and not match[0].endswith("-->"):
+            at = len(html)
         closing, tag, attributes = match.groups()
         if not tag:
             continue
@@ -192,6 +201,9 @@ def visible_text(html: str | None) -> str:
             elif tag == "hr" and not hidden:
                 stack[-1].content.append(_Block("---", 1))
             continue
+        if len(stack) > _MAX_DEPTH and stack[-1].hidden == stack[-2].hidden:
+            element = stack.pop()
+            _close(element, stack[-1])
         start = _START.search(attributes) if tag == "ol" else None
         stack.append(_Element(tag, hidden, int(start[1]) if start else 1))
         if tag in RAW:  # no markup inside
@@ -201,7 +213,7 @@ def visible_text(html: str | None) -> str:
             _close(stack.pop(), stack[-1])
             at = close.end() if close else len(html)
     if not stack[-1].hidden:
-        stack[-1].content.append(unescape(html[at:]).replace("\0", ""))
+        stack[-1].content.append(unescape(re.split("<[!?/]", html[at:], maxsplit=1)[0]).replace("\0", ""))
     while len(stack) > 1:
         element = stack.pop()
         _close(element, stack[-1])
