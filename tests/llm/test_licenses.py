@@ -44,3 +44,13 @@ def test_licences_of_texts(frame, spark):
 def test_rules_use_known_sentences():
     known = {name for name, _ in SENTENCES}
     assert all(part in known for _, rule in RULES for part in rule.split(" * "))
+
+
+def test_thousands_of_licence_sentences(frame, spark):
+    grant = "Redistribution and use in source and binary forms, with or without modification, are permitted. "
+    rest = "Redistributions of source code must retain the above copyright notice. " \
+           "Redistributions in binary form must reproduce the above copyright notice. "
+    texts = [grant * 20_000, grant + "All rights reserved. " * 20_000 + rest, "license neither the name of " * 20_000]
+    rows = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licences for r in rows] == [[], ["BSD-2-Clause"], []]
+    assert [len(r.sentence_ids) for r in rows] == [20_000, 20_003, 0]

@@ -46,8 +46,8 @@ SENTENCES = [
     ("BsdGrant", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("BsdSource", r"redistributions of source code must retain the above copyright notice"),
     ("BsdBinary", r"redistributions in binary form must reproduce the above copyright notice"),
-    ("BsdEndorse", r"\bneither the names? of .* may be used to endorse or promote products"),
-    ("BsdWarranty", r"this software is provided by the .* \W?as is\W? and any express or implied warranties"),
+    ("BsdEndorse", r"(?s)^(?>.*?\bneither the names? of )(?>.*? may be used to endorse or promote products)"),
+    ("BsdWarranty", r"(?s)^(?>.*?this software is provided by the )(?>.*? \W?as is\W? and any express or implied warranties)"),
     ("ZlibWarranty", r"this software is provided \W?as[- ]is\W?, without any express or implied warranty"),
     ("ZlibGrant", r"permission is granted to anyone to use this software for any purpose, including commercial"),
     ("PublicDomain", r"released into the public domain|dedicated to the public domain"),
@@ -108,13 +108,19 @@ def _identifier(sentence: Column) -> Column:
 
 
 def _licences(identifiers: Column) -> Column:
-    """Licences of the rules that hold, from ``identifiers`` with a space on either side of each."""
-    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(" " + " (?: [^ ]+ )*? ".join(rule.split(" * ")) + " ").alias("pattern"))
-                      for name, rule in RULES])
+    """Licences of the rules that hold, from ``identifiers`` with a space on either side of each.
+
+    Whether a rule's sentences occur in order is asked first, in one pass
+    without backtracking.  No pattern repeats a group, for which Java would
+    need stack space in proportion to the number of sentences.
+    """
+    parts = [(name, [f" {sentence} " for sentence in rule.split(" * ")]) for name, rule in RULES]
+    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("^" + "".join(f"(?>.*?{s})" for s in own)).alias("holds"),
+                               F.lit(".*?".join(own)).alias("pattern")) for name, own in parts])
     start = F.struct(identifiers.alias("left"), F.array().cast("array<string>").alias("found"))
 
     def apply(state: Column, rule: Column) -> Column:
-        return F.when(F.rlike(state["left"], rule["pattern"]), F.struct(
+        return F.when(F.rlike(state["left"], rule["holds"]), F.struct(
             F.regexp_replace(state["left"], rule["pattern"], F.lit(" ")).alias("left"),
             F.array_append(state["found"], rule["name"]).cast("array<string>").alias("found"))).otherwise(state)
 
