@@ -41,6 +41,15 @@ def test_licences_of_texts(frame, spark):
     assert scan_licences(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_a_name_alone_is_found(frame):
+    names = {"All rights reserved": "all rights reserved", "GPL v3": "GPL-3.0", "GPL 2": "GPL-2.0", "GNU GPL": "GPL", "AGPL": "AGPL", "LGPL": "LGPL",
+             "Apache-2.0": "Apache-2.0", "2-clause BSD": "BSD", "CC BY-NC-ND": "CC-BY-NC-ND", "CC BY-NC-SA": "CC-BY-NC-SA", "CC BY-NC": "CC-BY-NC",
+             "CC BY-ND": "CC-BY-ND", "CC BY-SA": "CC-BY-SA", "Creative Commons Attribution": "CC-BY", "CC0": "CC0-1.0", "MIT License": "MIT",
+             "Mozilla Public License": "MPL", "Released into the public domain": "public domain"}
+    rows = scan_licences(frame([(i, f"Some prose, {name}", 5) for i, name in enumerate(names)], SCHEMA)).collect()
+    assert {r["doc_id"]: r["licences"] for r in rows} == {i: [licence] for i, licence in enumerate(names.values())}
+
+
 def test_rules_use_known_sentences():
     known = {name for name, _ in SENTENCES}
     assert all(part in known for _, rule in RULES for part in rule.split(" * "))

@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Texts without any of these words hold no licence sentence.
-HINT = r"(?i)licen[cs]e|copyright|permission|redistribut|warrant|public domain|as is"
-
 #: Identifier and pattern of each known sentence, in lower case with single spaces.  The first that fits counts.
 SENTENCES = [
     # references to a licence by name
@@ -138,7 +135,7 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = F.when(text.rlike(HINT), F.filter(F.transform(sentences(text), _identifier), lambda i: i.isNotNull())).otherwise(F.array().cast("array<string>"))
+    found = F.filter(F.transform(sentences(text), _identifier), lambda i: i.isNotNull())
     out = docs.withColumn("sentence_ids", found)
     joined = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
     tagged = F.transform(F.filter("sentence_ids", lambda i: i.startswith("Spdx:")), lambda i: F.substring_index(i, ":", -1))
