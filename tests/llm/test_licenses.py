@@ -50,6 +50,24 @@ def test_a_name_alone_is_found(frame):
     assert {r["doc_id"]: r["licences"] for r in rows} == {i: [licence] for i, licence in enumerate(names.values())}
 
 
+def test_all_licences_of_a_sentence_are_found(frame):
+    texts = {
+        "Code is under the MIT License, text under CC BY-NC 4.0.": ["MIT", "CC-BY-NC"],
+        "Licences\nApache-2.0\nGNU GPL v3\nCC0\nMozilla Public License": ["GPL-3.0", "Apache-2.0", "MPL", "CC0-1.0"],
+        "Creative Commons Attribution-NonCommercial (CC BY-NC)": ["CC-BY-NC"],
+        "The GNU General Public License (GPL v3)": ["GPL-3.0"],
+        "Under the GNU General Public License as published, either version 3 of the License, or any later one.": ["GPL-3.0"],
+        "SPDX-License-Identifier: MIT AND CC-BY-NC-4.0": ["mit", "cc-by-nc-4.0"],
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0) AND (GPL-2.0-only WITH Classpath-exception-2.0)\nand more": ["mit", "apache-2.0", "gpl-2.0-only"],
+        "SPDX-License-Identifier: MIT\nand text under CC BY-NC": ["CC-BY-NC", "mit"],
+        "SPDX-License-Identifier: MIT and more": ["mit"],
+        "SPDX-License-Identifier: " + "MIT OR " * 20_000 + "ISC": ["mit", "isc"],
+    }
+    rows = scan_licences(frame([(i, text, 5) for i, text in enumerate(texts)], SCHEMA)).collect()
+    assert {r["doc_id"]: r["licences"] for r in rows} == dict(enumerate(texts.values()))
+    assert {r["doc_id"]: r["permissive"] for r in rows}[0] is False
+
+
 def test_rules_use_known_sentences():
     known = {name for name, _ in SENTENCES}
     assert all(part in known for _, rule in RULES for part in rule.split(" * "))

@@ -1,8 +1,8 @@
 """Licence scan by sentence rules.
 
-A text is cut into sentences, each is normalised and mapped to the identifier
-of a known licence sentence, and the identifiers, in their order, are matched
-against ordered rules.  A rule takes its sentences out, so a later, more
+A text is cut into sentences, each is normalised and mapped to the identifiers
+of the licence sentences and names in it, and the identifiers, in their order,
+are matched against ordered rules.  A rule takes its sentences out, so a later, more
 general one does not see them again.  All work is done by DataFrame
 expressions.
 """
@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Identifier and pattern of each known sentence, in lower case with single spaces.  The first that fits counts.
+#: Identifier and pattern of each known sentence, in lower case with single spaces.  Where several fit at one place, the
+#: first counts, so specific ones stand before general ones and begin no later.
 SENTENCES = [
     # references to a licence by name
-    ("SpdxTag", r"spdx-license-identifier: "),
+    ("SpdxTag", r"spdx-license-identifier: ?[( ]*[a-z0-9].*"),
     ("AgplRef", r"\b(affero general public license|agpl)\b"),
     ("LgplRef", r"\b((lesser|library) general public license|lgpl)\b"),
-    ("Gpl3Ref", r"\b(gnu general public license|gpl)(,? version|,? v)? ?3\b"),
-    ("Gpl2Ref", r"\b(gnu general public license|gpl)(,? version|,? v)? ?2\b"),
+    ("Gpl3Ref", r"\b(gnu general public license|(gnu )?gpl)(,? version|,? v)? ?3\b"),
+    ("Gpl2Ref", r"\b(gnu general public license|(gnu )?gpl)(,? version|,? v)? ?2\b"),
     ("GplVersion3", r"\beither version 3 of the license, or"),
     ("GplVersion2", r"\beither version 2 of the license, or"),
     ("GplRef", r"\b(gnu general public license|gnu gpl)\b"),
@@ -27,11 +28,11 @@ SENTENCES = [
     ("MozillaRef", r"\bmozilla public license\b"),
     ("MitRef", r"\bmit license\b"),
     ("BsdRef", r"\bbsd[- ]style license\b|\b(new|simplified|modified|[23]-clause) bsd\b|\bbsd license\b"),
-    ("CcByNcNd", r"\bcc[- ]by-nc-nd\b|attribution-noncommercial-noderiv"),
-    ("CcByNcSa", r"\bcc[- ]by-nc-sa\b|attribution-noncommercial-sharealike"),
-    ("CcByNc", r"\bcc[- ]by-nc\b|attribution-noncommercial\b"),
-    ("CcByNd", r"\bcc[- ]by-nd\b|attribution-noderiv"),
-    ("CcBySa", r"\bcc[- ]by-sa\b|attribution-sharealike"),
+    ("CcByNcNd", r"\bcc[- ]by-nc-nd\b|(creative commons )?attribution-noncommercial-noderiv"),
+    ("CcByNcSa", r"\bcc[- ]by-nc-sa\b|(creative commons )?attribution-noncommercial-sharealike"),
+    ("CcByNc", r"\bcc[- ]by-nc\b|(creative commons )?attribution-noncommercial\b"),
+    ("CcByNd", r"\bcc[- ]by-nd\b|(creative commons )?attribution-noderiv"),
+    ("CcBySa", r"\bcc[- ]by-sa\b|(creative commons )?attribution-sharealike"),
     ("CcBy", r"\bcc[- ]by\b|creative commons attribution\b"),
     ("Cc0", r"\bcc0\b|creative commons zero"),
     # sentences of licence texts
@@ -43,14 +44,23 @@ SENTENCES = [
     ("BsdGrant", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("BsdSource", r"redistributions of source code must retain the above copyright notice"),
     ("BsdBinary", r"redistributions in binary form must reproduce the above copyright notice"),
-    ("BsdEndorse", r"(?s)^(?>.*?\bneither the names? of )(?>.*? may be used to endorse or promote products)"),
-    ("BsdWarranty", r"(?s)^(?>.*?this software is provided by the )(?>.*? \W?as is\W? and any express or implied warranties)"),
+    ("BsdEndorse", r"\bneither the names? of "),
+    ("BsdWarranty", r"this software is provided by the "),
     ("ZlibWarranty", r"this software is provided \W?as[- ]is\W?, without any express or implied warranty"),
     ("ZlibGrant", r"permission is granted to anyone to use this software for any purpose, including commercial"),
     ("PublicDomain", r"released into the public domain|dedicated to the public domain"),
     ("Reserved", r"\ball rights reserved\b"),
 ]
 
+#: What the whole sentence must fit for those that are known by their beginning and end.
+WHOLE = {
+    "BsdEndorse": r"(?s)^(?>.*?\bneither the names? of )(?>.*? may be used to endorse or promote products)",
+    "BsdWarranty": r"(?s)^(?>.*?this software is provided by the )(?>.*? \W?as is\W? and any express or implied warranties)",
+}
+
+#: A tag with its whole expression, whose operators are in capitals.
+_SPDX = r"((?i)spdx-license-identifier:)[ \t]*+\n?[ \t]*+((?:[( \t]*+[a-zA-Z0-9.+:-]++[) \t]*+(?:AND|OR|WITH)(?=[( \t]))*+[( \t]*+[a-zA-Z0-9.+:-]++(?:[ \t]*+\))*+)"
+
 #: Licence and the sentences it consists of, in order; ``*`` allows others between.  Tried from the top.
 RULES = [
     ("BSD-3-Clause", "BsdGrant * BsdSource * BsdBinary * BsdEndorse"),
@@ -89,19 +99,34 @@ def sentences(text: Column) -> Column:
     """Normalised sentences: comment marks dropped, white space single, lower case.
 
     A sentence ends at ``.``, ``!``, ``?``, ``;`` or ``:`` before white space,
-    and at an empty line; other line breaks may lie within one.
+    at an empty line and after a licence tag; other line breaks may lie within one.
     """
     plain = F.regexp_replace(text, r"(?m)^[ \t]*(//+|/?\*+/?|#+|--+|;+)[ \t]?", "")
-    parts = F.split(plain, r"(?<=[.!?;:])(?<!(?i)identifier:)\s+|\n\s*\n")
+    parts = F.split(F.regexp_replace(plain, _SPDX, "$1 $2\n\n"), r"(?<=[.!?;:])(?<!(?i)identifier:)\s+|\n\s*\n")
     return F.transform(parts, lambda s: F.lower(F.trim(F.regexp_replace(s, r"\s+", " "))))
 
 
-def _identifier(sentence: Column) -> Column:
-    out = F.lit(None).cast("string")
-    for name, pattern in reversed(SENTENCES):
-        out = F.when(sentence.rlike(pattern), F.lit(name)).otherwise(out)
-    tag = F.regexp_extract(sentence, r"spdx-license-identifier: *([a-z0-9.+-]+)", 1)
-    return F.when(out == "SpdxTag", F.concat(F.lit("Spdx:"), tag)).otherwise(out)
+def _identifiers(text: Column) -> Column:
+    """Identifiers of all that is known in a text's sentences, in order; a tag gives one for each licence of its expression."""
+    known = F.lit("|".join(f"(?:{pattern})" for _, pattern in SENTENCES))
+    found = F.transform(sentences(text), lambda s: F.struct(s.alias("sentence"), F.regexp_extract_all(s, known, F.lit(0)).alias("parts")))
+
+    def named(part: Column) -> Column:
+        out = F.lit(None).cast("string")
+        for name, pattern in reversed(SENTENCES):
+            out = F.when(part.rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(out)
+        licences = F.regexp_replace(F.substring_index(part, "identifier:", -1), r" with [^ ()]+|[()]", " ")
+        tags = F.transform(F.split(F.trim(licences), r" +(?:(?:and|or) +)?"), lambda x: F.concat(F.lit("Spdx:"), x))
+        return F.when(part.startswith("spdx-"), tags).otherwise(F.array(out))
+
+    def of_sentence(x: Column) -> Column:
+        out = F.flatten(F.transform(x["parts"], named))
+        for name, pattern in WHOLE.items():
+            out = F.array_remove(out, F.when(x["sentence"].rlike(pattern), F.lit("")).otherwise(F.lit(name)))
+        version = F.exists(x["parts"], lambda p: p.rlike(r"^(gnu )?(gpl|general public license).*[23]$"))
+        return F.array_remove(out, F.when(version, F.lit("GplRef")).otherwise(F.lit("")))  # "GNU GPL (GPL v3)" names one licence
+
+    return F.flatten(F.transform(F.filter(found, lambda x: F.size(x["parts"]) > 0), of_sentence))
 
 
 def _licences(identifiers: Column) -> Column:
@@ -127,7 +152,7 @@ def _licences(identifiers: Column) -> Column:
 def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``sentence_ids``, ``licences`` and ``permissive``.
 
-    ``sentence_ids``: known licence sentences in the order of the text, as
+``sentence_ids``: known licence sentences and names in the order of the text, as
     often as they occur; ``licences``: the licences they make up, in the order
     of the rules, tagged ones (``SPDX-License-Identifier``) last and in lower
     case; ``permissive``: whether all of these are permissive, null without a
@@ -135,8 +160,7 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = F.filter(F.transform(sentences(text), _identifier), lambda i: i.isNotNull())
-    out = docs.withColumn("sentence_ids", found)
+    out = docs.withColumn("sentence_ids", _identifiers(text))
     joined = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
     tagged = F.transform(F.filter("sentence_ids", lambda i: i.startswith("Spdx:")), lambda i: F.substring_index(i, ":", -1))
     known = F.when(F.size("sentence_ids") > 0, F.array_distinct(F.concat(_licences(F.regexp_replace(joined, " ", "  ")), tagged))) \
