@@ -22,6 +22,15 @@ def test_hidden_content_is_left_out():
     assert visible_text(page) == "a\n\nb cd<b>"
 
 
+def test_head_and_body_tags_may_be_left_out():
+    head = "<html><head>\n<meta charset=utf-8><title>T</title><script>s</script> <noscript><p>n</p></noscript>\n"
+    assert visible_text(head + "<p>Hello<p>you") == "Hello\n\nyou"
+    assert visible_text(head + "Hello <b>you</b>") == "Hello you"
+    assert visible_text(head + "Hello") == "Hello"
+    assert visible_text(head + "</head><body>Hello") == visible_text(head + "<body>Hello") == "Hello"
+    assert visible_text(head) == ""
+
+
 def test_odd_markup():
     assert visible_text(None) == visible_text("") == visible_text("<p></p><!-- open") == ""
     assert visible_text("1 < 2 && 3 > 2 </nothing> <") == "1 < 2 && 3 > 2 <"

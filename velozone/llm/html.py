@@ -24,6 +24,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that browsers do not show.
 INVISIBLE = set("head script style template noscript iframe noembed noframes object audio video canvas svg datalist title".split())
+#: Start tags that leave an open head open.
+IN_HEAD = set("html head base basefont bgsound link meta title style script noscript template noframes".split())
 #: Blocks, with the empty lines around them.
 BLOCKS = dict.fromkeys("address article aside body center dd details dialog div dl dt fieldset figcaption footer form "
                        "header hgroup html legend li main nav optgroup option search section summary tbody td tfoot th thead tr caption".split(), 0)
@@ -156,7 +158,8 @@ def _close(element: _Element, parent: _Element) -> None:
 def visible_text(html: str | None) -> str:
     """The text that a reader of the page sees.
 
-    A tag whose quotes do not match ends at its first ``>``; one that never
+    A head without an end tag ends at the first text or tag that does not belong
+    in one.  A tag whose quotes do not match ends at its first ``>``; one that never
     ends is text, but a comment or end tag that never ends hides what follows.
     """
     html = html or ""
@@ -174,7 +177,12 @@ def visible_text(html: str | None) -> str:
             elif stack[depth].tag in bounds:
                 return
 
+    def leave_head(text: str) -> None:
+        if stack[-1].tag == "head" and text.strip(" \t\n\r\f\0"):
+            end({"head"}, set(), all_=True)
+
     while match := _MARKUP.search(html, at, last):
+        leave_head(html[at:match.start()])
         if match.start() > at and not stack[-1].hidden:
             stack[-1].content.append(unescape(html[at:match.start()]).replace("\0", ""))
         at = match.end()
@@ -190,6 +198,8 @@ def visible_text(html: str | None) -> str:
             else:
                 end({tag}, _SCOPE.get(tag, set()))
             continue
+        if tag not in IN_HEAD:
+            leave_head(tag)
         if tag in _CLOSE_P:
             end(*_P)
         if tag in IMPLIED:
@@ -212,8 +222,10 @@ def visible_text(html: str | None) -> str:
                 stack[-1].content.append(unescape(html[at:close.start() if close else None]))
             _close(stack.pop(), stack[-1])
             at = close.end() if close else len(html)
+    rest = re.split("<[!?/]", html[at:], maxsplit=1)[0]
+    leave_head(rest)
     if not stack[-1].hidden:
-        stack[-1].content.append(unescape(re.split("<[!?/]", html[at:], maxsplit=1)[0]).replace("\0", ""))
+        stack[-1].content.append(unescape(rest).replace("\0", ""))
     while len(stack) > 1:
         element = stack.pop()
         _close(element, stack[-1])
