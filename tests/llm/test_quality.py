@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from velozone.llm.quality import fails_base, learn_rules, passes_rules, text_statistics
+from velozone.llm.quality import STATISTICS, fails_base, learn_rules, passes_rules, text_statistics
 
 SCHEMA = "doc_id long, text string, n_words string"
 
@@ -61,6 +61,17 @@ def test_rules_hold_on_unseen_documents(frame):
     assert len(wrong) <= 0.03 * len(kept)
 
 
+def test_rules_find_a_rare_kind(spark):
+    """Statistics made up for the test: one document in 200 is poor, and has a few more symbols than any other."""
+    poor = F.col("doc_id") % 200 == 0
+    stats = spark.range(8000).withColumnRenamed("id", "doc_id").select(
+        "doc_id", *[F.lit(100).alias(c) for c in STATISTICS if c != "n_symbols"],
+        F.when(poor, 24 + F.col("doc_id") % 3).otherwise(F.when(F.col("doc_id") % 10 == 1, F.col("doc_id") % 21).otherwise(0)).alias("n_symbols"))
+    rules = learn_rules(stats, stats.select("doc_id", (~poor).cast("int").alias("quality")))
+    rejected = stats.where(~passes_rules(rules))
+    assert rejected.count() == rejected.where(poor).count() == 40
+
+
 def test_no_rules_without_two_kinds_of_labels(frame, spark):
     stats = text_statistics(frame([(i, "a b c d " * i, "x") for i in range(60)] + [(None, None, None)], SCHEMA))
     assert learn_rules(stats, spark.createDataFrame([], "doc_id long, quality int")) == []

@@ -124,6 +124,44 @@ def _all(conditions: list) -> Column:
     return out
 
 
+def _best_threshold(rows: DataFrame, features: int, min_rows: int, steps: int) -> tuple[tuple[int, bool, float], int, int] | None:
+    """The threshold of highest information gain, as ``(feature, at_least, threshold)``, and the bad and good rows it covers.
+
+    Rows are counted in bins between known values.  A threshold within a bin
+    gains at most what it would if it parted the bin's bad rows from its good
+    ones; bins where that exceeds the best gain so far are cut at ``steps``
+    quantiles of their inner values, until none is left.
+    """
+    edges: list[list[float]] = [[] for _ in range(features)]
+    while True:
+        floor = lambda f: F.array_max(F.filter(F.array(*[F.lit(e) for e in edges[f]]).cast("array<double>"), lambda e: e <= F.col("values")[f]))
+        counts = rows.select("bad", F.posexplode(F.array(*[F.struct(floor(f).alias("floor"), F.col("values")[f].alias("value")) for f in range(features)]))
+                             .alias("f", "at")).select("bad", "f", "at.*").groupBy("f", "floor").agg(
+            F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good"), F.max("value").alias("highest"),
+            F.percentile_approx(F.when(F.col("floor").isNull() | (F.col("value") > F.col("floor")), F.col("value")),
+                                [k / steps for k in range(1, steps)], 1000).alias("inner")).collect()
+        bad, good = (sum(r[c] for r in counts if r["f"] == 0) for c in ("bad", "good"))
+        gain = lambda b, g: b * (log2(b / (b + g)) - log2(bad / (bad + good))) if b >= max(min_rows, 1) else 0.0
+        best, top, bounds = None, 0.0, []
+        for f in range(features):
+            bins = sorted((r for r in counts if r["f"] == f), key=lambda r: (r["floor"] is not None, r["floor"]))
+            b = g = 0  # rows below the bin
+            for i, r in enumerate(bins):
+                if i:
+                    middle = (bins[i - 1]["highest"] + r["floor"]) / 2
+                    threshold = middle if middle > bins[i - 1]["highest"] else r["floor"]
+                    for at_least, covered in ((True, (bad - b, good - g)), (False, (b, g))):
+                        if gain(*covered) > top:
+                            best, top = ((f, at_least, threshold), *covered), gain(*covered)
+                bounds.append((max(gain(bad - b, good - g - r["good"]), gain(b + r["bad"], g)), f, r["inner"]))
+                b, g = b + r["bad"], g + r["good"]
+        finer = [(f, inner) for bound, f, inner in bounds if inner and bound > top]
+        if not finer:
+            return best
+        for f, inner in finer:
+            edges[f] = sorted({*edges[f], *inner})
+
+
 def learn_rules(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
                 min_precision: float = 0.9, min_rows: int = 10, max_rules: int = 8, max_conditions: int = 3,
                 steps: int = 64) -> list[list[Condition]]:
@@ -131,7 +169,8 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
     ``statistics``: rows of ``text_statistics`` with ids; all rows that have a
     label are used.  Two thirds of them grow rules and one third prunes them.
-    Thresholds are taken from ``steps`` quantiles.  A rule is kept only if at
+    Thresholds are searched among all values of the rows that are left, by
+    cutting ranges of values into ``steps``.  A rule is kept only if at
     least ``min_precision`` of the pruning rows that it covers, and
     ``min_rows`` rows in all, are labelled 0; the first rule that is not ends
     the list.  No labels, or labels of one kind, give no rules.
@@ -141,34 +180,17 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     rows = statistics.join(labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label")).dropna(),
                            F.col(id_col) == F.col("_id"))
     rows = rows.select((F.col("_label") == 0).cast("int").alias("bad"), (F.pmod(F.xxhash64("_id"), F.lit(3)) > 0).alias("grow"),
-                       *[feature(n).alias(n) for n in names]).checkpoint()
-    cuts = rows.agg(*[F.percentile_approx(n, [k / steps for k in range(1, steps)], 1000).alias(n) for n in names]).first()
-    edges = {n: sorted(set(cuts[n] or [])) for n in names}
-    if not any(edges.values()):
-        return []
-    level = lambda n: F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges[n]]), lambda e: F.col(n) >= e)) if edges[n] else F.lit(0)
-    rows = rows.select("bad", "grow", F.array(*[level(n) for n in names]).alias("levels")).checkpoint()
-    test = lambda f, at_least, k: F.col("levels")[f] >= k if at_least else F.col("levels")[f] < k
+                       F.array(*[feature(n) for n in names]).alias("values")).checkpoint()
+    test = lambda f, at_least, t: F.col("values")[f] >= t if at_least else F.col("values")[f] < t
     rules: list[list[Condition]] = []
     while len(rules) < max_rules:
-        taken: list[tuple[int, bool, int]] = []
-        bad = good = None
+        taken: list[tuple[int, bool, float]] = []
+        good = None
         while len(taken) < max_conditions and good != 0:
-            counts = rows.where("grow").where(_all([test(*t) for t in taken])).select("bad", F.posexplode("levels").alias("f", "level")) \
-                .groupBy("f", "level").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good")).collect()
-            bad, good = (sum(r[c] for r in counts if r["f"] == 0) for c in ("bad", "good"))
-            best = (0.0, None, 0, 0)
-            for f, name in enumerate(names):
-                own = [r for r in counts if r["f"] == f]
-                for k in range(1, len(edges[name]) + 1):
-                    for at_least in (True, False):
-                        b, g = (sum(r[c] for r in own if (r["level"] >= k) == at_least) for c in ("bad", "good"))
-                        if b >= min_rows:
-                            gain = b * (log2(b / (b + g)) - log2(bad / (bad + good)))
-                            best = max(best, (gain, (f, at_least, k), b, g), key=lambda x: x[0])
-            if best[1] is None:
+            best = _best_threshold(rows.where("grow").where(_all([test(*t) for t in taken])), len(names), min_rows, steps)
+            if best is None:
                 break
-            taken, bad, good = [*taken, best[1]], best[2], best[3]
+            taken, good = [*taken, best[0]], best[2]
         if not taken:
             break
         held = rows.where(~F.col("grow")).agg(*[F.sum(F.when(_all([test(*t) for t in taken[:k]]), v)).alias(f"{c}{k}")
@@ -178,7 +200,7 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id"
         keep = max(range(1, len(taken) + 1), key=worth)
         if not held[f"all{keep}"] or held[f"bad{keep}"] < min_precision * held[f"all{keep}"]:
             break
-        rules.append([Condition(names[f], at_least, float(edges[names[f]][k - 1])) for f, at_least, k in taken[:keep]])
+        rules.append([Condition(names[f], at_least, t) for f, at_least, t in taken[:keep]])
         rows = rows.where(~_all([test(*t) for t in taken[:keep]]))
     return rules
 
