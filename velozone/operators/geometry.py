@@ -132,12 +132,16 @@ def zone_centroids(zones: DataFrame) -> DataFrame:
                            lambda acc, t: F.struct((acc["a"] + t["c"]).alias("a"),
                                                    (acc["mx"] + t["sx"] * t["c"]).alias("mx"),
                                                    (acc["my"] + t["sy"] * t["c"]).alias("my")))
-        a2 = sums["a"]
-        w = F.abs(a2) / 2 * F.when(idx == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        # Ring centroid = first vertex + moment / (3 * twice-area); zero-area rings weigh nothing.
-        cx = F.when(a2 != 0, x0 + sums["mx"] / (a2 * 3)).otherwise(F.lit(0.0))
-        cy = F.when(a2 != 0, y0 + sums["my"] / (a2 * 3)).otherwise(F.lit(0.0))
-        return F.struct(w.alias("w"), (w * cx).alias("mx"), (w * cy).alias("my"))
+
+        def weigh(sums):
+            a2 = sums["a"]
+            w = F.abs(a2) / 2 * F.when(idx == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
+            # Ring centroid = first vertex + moment / (3 * twice-area); zero-area rings weigh nothing.
+            cx = F.when(a2 != 0, x0 + sums["mx"] / (a2 * 3)).otherwise(F.lit(0.0))
+            cy = F.when(a2 != 0, y0 + sums["my"] / (a2 * 3)).otherwise(F.lit(0.0))
+            return F.struct(w.alias("w"), (w * cx).alias("mx"), (w * cy).alias("my"))
+
+        return F.get(F.transform(F.array(sums), weigh), 0)  # so the sums are worked out once, not at every use
 
     rings = F.flatten(F.transform("geometry", lambda part: F.transform(part, ring_stats)))
     total = F.aggregate(rings, F.struct(F.lit(0.0).alias("w"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")),

@@ -15,6 +15,7 @@ from velozone.operators import businesses as biz
 from velozone.operators import geometry as geo
 from velozone.operators import statistics as st
 from velozone.operators import visits as vis
+from velozone.session import ensure_checkpoint_dir
 from velozone.sources import businesses as bsrc
 from velozone.sources import trips
 from velozone.sources.tables import Inputs
@@ -78,13 +79,18 @@ class Layers:
         return vis.zone_id_visits(vis.filter_known_zones(self.trip_endpoints))
 
     # zones and businesses --------------------------------------------------
+    def _computed_once(self, df: DataFrame) -> DataFrame:
+        """``df`` as a checkpoint: Spark would work out long geometry expressions anew wherever a join uses them."""
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint()
+
     @cached_property
     def zones(self) -> DataFrame:
-        return geo.prepare_zone_table(self.inputs.zone_shapes)
+        return self._computed_once(geo.prepare_zone_table(self.inputs.zone_shapes))
 
     @cached_property
     def centroids(self) -> DataFrame:
-        return geo.zone_centroids(self.zones)
+        return self._computed_once(geo.zone_centroids(self.zones))
 
     @cached_property
     def business_hits(self) -> DataFrame:
