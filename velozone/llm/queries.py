@@ -2,7 +2,8 @@
 
 ``tables_dir`` holds the Parquet tables ``documents`` (``doc_id, text, lang,
 source, n_chars``), ``pages`` (``page_id, url, html``), ``benchmark``
-(``item_id, text``) and ``labels`` (``doc_id, quality, toxic``).  Tokenizer
+(``item_id, text``), ``labels`` (``doc_id, quality, toxic``) and ``embeddings``
+(``vec_id, embedding, label``).  Tokenizer
 files are looked up in the folder that ``TOKENIZER_DIR`` names.
 """
 
@@ -13,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velozone.llm import decontamination, hosts, html, licenses, packing, quality, repeats, sharding, simhash, tokens
+from velozone.llm import (decontamination, hosts, html, licenses, negatives, packing, quality, repeats, sharding, simhash,
+                          tokens)
 from velozone.session import ensure_checkpoint_dir
 
 
@@ -103,3 +105,13 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the least id among its near-duplicates."""
     groups = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of other labels that score nearly as high as an anchor's positives, for every fiftieth vector.
+
+    A seventh of the labels is moved on by one, so that labels and positions disagree as in real data.
+    """
+    rows = _table(spark, tables_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 50 == 0)
