@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velozone.llm import (decontamination, hosts, html, licenses, negatives, packing, quality, repeats, sharding, simhash,
-                          tokens)
+from velozone.llm import (alignment, decontamination, hosts, html, licenses, negatives, packing, quality, repeats, sharding,
+                          simhash, tokens)
 from velozone.session import ensure_checkpoint_dir
 
 
@@ -115,3 +115,9 @@ def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _table(spark, tables_dir, "embeddings")
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return negatives.hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level tokens and the word pieces of every document line up."""
+    docs = _table(spark, tables_dir, "documents")
+    return alignment.align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))

@@ -21,7 +21,8 @@ from velozone.llm.words import text_bytes
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Visible characters up to U+024F, which no normal form changes.
 _LATIN = regex.compile(r"[!-~\u00A1-\u024F]+")
-_CACHED = 400_000
+#: Bytes that one memory of encoded texts may take in a Python worker.
+CACHE_BYTES = 120_000_000
 
 
 def _byte_letters() -> list[str]:
@@ -31,13 +32,33 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(rest)) for b in range(256)]
 
 
-_LETTERS = dict(enumerate(_byte_letters()))
+BYTE_LETTERS = dict(enumerate(_byte_letters()))
+
+
+class TextCache(dict):
+    """Results by text, up to a total size.  Long texts are not kept; a full cache starts anew."""
+
+    def __init__(self, start: dict | None = None):
+        super().__init__(start or {})
+        self.start, self.held = start or {}, 0
+
+    def keep(self, text: str | bytes, result, size: int) -> None:
+        """Keep ``result``, which together with ``text`` takes ``size`` bytes beside the objects themselves."""
+        size += 250
+        if size > CACHE_BYTES // 1000:
+            return
+        if self.held + size > CACHE_BYTES:
+            self.clear()
+            self.update(self.start)
+            self.held = 0
+        self[text] = result
+        self.held += size
 
 
 def whole_tokens(path: str) -> set[str]:
     """Texts of vocabulary entries that the tokenizer's merges turn into that one token."""
     model = Tokenizer.from_file(path)
-    byte = {letter: b for b, letter in _LETTERS.items()}
+    byte = {letter: b for b, letter in BYTE_LETTERS.items()}
     added = {t.content for t in model.get_added_tokens_decoder().values()}
     out = set()
     for entry in model.get_vocab():
@@ -49,21 +70,17 @@ def whole_tokens(path: str) -> set[str]:
     return out
 
 
-class _Costs(dict):
+class _Costs(TextCache):
     """Tokens of each piece of text: 1 for whole tokens, else as many as merging leaves."""
 
     def __init__(self, definition: str, whole: set[str]):
         super().__init__(dict.fromkeys(whole, 1))
-        self.tokenizer, self.size = Tokenizer.from_str(definition), len(whole) + _CACHED
+        self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        self.whole = whole
 
     def __missing__(self, piece: str) -> int:
-        cost = len(self.model.tokenize(piece.encode().decode("latin-1").translate(_LETTERS)))
-        if len(self) >= self.size:  # start the memory of merged pieces anew
-            self.clear()
-            self.update(dict.fromkeys(self.whole, 1))
-        self[piece] = cost
+        cost = len(self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_LETTERS)))
+        self.keep(piece, cost, 4 * len(piece))
         return cost
 
 
@@ -102,7 +119,7 @@ def count_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
 
 
-class _Pieces(dict):
+class _Pieces(TextCache):
     """Token ids of single pieces of text, merged by the tokenizer's model."""
 
     def __init__(self, model):
@@ -110,10 +127,9 @@ class _Pieces(dict):
         self.model = model
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= _CACHED:
-            self.clear()
-        letters = piece.encode().decode("latin-1").translate(_LETTERS)
-        self[piece] = ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+        letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+        self.keep(piece, ids, 4 * len(piece) + len(ids))
         return ids
 
 
@@ -128,7 +144,7 @@ def _word_pattern(definition: str) -> regex.Pattern | None:
     return None
 
 
-class _Ids(dict):
+class _Ids(TextCache):
     """Token ids, as little-endian 32-bit numbers, of stretches of text without white space."""
 
     def __init__(self, definition: str):
@@ -145,9 +161,7 @@ class _Ids(dict):
             ids = b"".join(map(self.pieces.__getitem__, self.pattern.findall(text.lower())))
         else:
             ids = self.encode(text)
-        if len(self) >= 2 * _CACHED:
-            self.clear()
-        self[stretch] = ids
+        self.keep(stretch, ids, len(stretch) + len(ids))
         return ids
 
     def encode(self, text: str) -> bytes:
