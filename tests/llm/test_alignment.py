@@ -15,7 +15,8 @@ SCHEMA = "doc_id long, text string, n_a int, text_id string, copies int"
 # made up for this test
 TEXTS = ["The quick brown fox isn't here.", "  two  spaces and\n\n a tab\tend ", "Straße, 日本語のテスト ok", "a ▁ b", "▁", " ", "x", None, "",
          "<|endoftext|> <s> </s> <0x41>", "é \x00 \x1c y\x1c z \x85 w  v", "a" * 3000, "名" * 2000, "one two " * 400,
-         "The quick brown fox isn't here.", "the fox, the fox; the 1,234.50 fox!"]
+         "The quick brown fox isn't here.", "the fox, the fox; the 1,234.50 fox!",
+         "don'sand ,'sand ''ll \n's x²., it's; });\r\n  'tis  \n  5  a\t\t(b)", "  ", "\n", "'s"]
 
 
 def expected(rows, a_path, b_path):
@@ -95,9 +96,17 @@ def test_no_documents(frame, paths):
 
 def test_cache_is_bounded_by_bytes(monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_BYTES", 1_000_000)
-    cache = tokens.TextCache({"start": 1})
+
+    class Lengths(tokens.TextCache):
+        worked_out = 0
+
+        def work_out(self, text):
+            self.worked_out += 1
+            return len(text)
+
+    cache = Lengths()
     for i in range(20_000):
-        cache.keep(f"{i:0100}", i, 100)
-        assert len(cache) <= 1_000_000 // 350 + 1 and cache["start"] == 1
-    cache.keep("long", 1, 2_000)
-    assert "long" not in cache
+        assert cache[f"{i:0100}"] == 100 and cache["often"] == 5
+        assert len(cache) + len(cache.old) < 5_000
+    assert cache.worked_out == 20_001
+    assert cache["long" * 1000] == 4000 and "long" * 1000 not in cache

@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import accumulate
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -19,68 +21,64 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
 
 from velozone.llm.tokens import BYTE_LETTERS, TextCache
 from velozone.session import new_run_dir
 
-#: A single space between two visible characters: both vocabularies start a new token there.
-_CUT = regex.compile(r"(?<=[^\s\x1c-\x1f]) (?=[^\s\x1c-\x1f])")
+#: Stretches of text that tokens of neither kind cross: word, number or marks with a space before, or a longer gap with what follows it.
+_STRETCHES = regex.compile(r"\s{2,}\S*|'\p{L}+| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s")
+_PLAIN = regex.compile(r" ?(?:\p{L}+|\p{N}+)")
 _ALIGNED = ("text_id long, text_key binary, copies long, n_a long, n_b long, n_groups long, groups_sha256 string, "
             "links array<struct<a: int, b: int, n: int>>")
 
 
-class _Stretch:
-    """Aligned tokens of a stretch of text that follows a space."""
-
-    __slots__ = ("n_a", "n_b", "groups", "links")
-
-    def __init__(self, a: list[int], b: list[int], size_a: list[int], size_b: list[int]):
-        self.n_a, self.n_b = len(a), len(b)
-        groups, links, at_a, at_b, i, j, end_a, end_b = [], [], 0, 0, 0, 0, 0, 0
-        while i < len(a) or j < len(b):
-            if end_a <= end_b:
-                end_a += size_a[a[i]]
-                i += 1
-            else:
-                end_b += size_b[b[j]]
-                j += 1
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[at_a:i]))}|{','.join(map(str, b[at_b:j]))}")
-                links.append(a[i - 1] << 32 | b[j - 1])
-                at_a, at_b = i, j
-        self.groups, self.links = ";".join(groups), np.array(links, np.int64).tobytes()
-
-
 class _Aligner(TextCache):
-    """Aligned stretches by their text; None where a vocabulary changes the text."""
+    """Groups, links and numbers of tokens of stretches of text; None where a vocabulary changes the text."""
 
     def __init__(self, byte_level: str, pieces: bytes):
         super().__init__()
-        self.a, self.b = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
+        model = ModelProto.FromString(pieces)
+        model.normalizer_spec.add_dummy_prefix = False  # the space is written out here
+        self.a, self.b = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=model.SerializeToString())
         self.a.encode_special_tokens = True
-        byte = {letter: b for b, letter in BYTE_LETTERS.items()}
-        self.bytes_a = [bytes(byte.get(c, 0) for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
-        self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-                        for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
-        self.size_a, self.size_b = list(map(len, self.bytes_a)), list(map(len, self.bytes_b))
-        self.whole_words = not any("▁" in self.b.id_to_piece(i).lstrip("▁") for i in range(self.b.get_piece_size()))
-
-    def __missing__(self, text: str) -> _Stretch | None:
-        a, b = self.a.encode(f" {text}", add_special_tokens=False).ids, self.b.encode(text)
-        same = b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == f" {text}".encode()
-        found = _Stretch(a, b, self.size_a, self.size_b) if same else None
-        self.keep(text, found, 4 * len(text) + (200 + len(found.groups) + len(found.links) if found else 0))
-        return found
+        self.size_a = [len(self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]  # a letter for each byte
+        entries = [self.b.id_to_piece(i).replace("▁", " ") for i in range(self.b.get_piece_size())]
+        self.bytes_b = [bytes([int(e[3:5], 16)]) if self.b.is_byte(i) else e.encode() for i, e in enumerate(entries)]
+        self.size_b = list(map(len, self.bytes_b))
+        self.names = list(map(str, range(max(len(self.size_a), len(self.size_b)))))
+        normal = [e for e, p in zip(entries, model.pieces) if p.type == ModelProto.SentencePiece.NORMAL]
+        self.crossing = {x[-1] + y[0] for parts in map(_STRETCHES.findall, normal) for x, y in zip(parts, parts[1:])}
+
+    def work_out(self, text: str) -> tuple[str, bytes, int, int] | None:
+        if _PLAIN.fullmatch(text):  # nothing to cut before merging
+            a = [t.id for t in self.a.model.tokenize(text.encode().decode("latin-1").translate(BYTE_LETTERS))]
+        else:
+            a = self.a.encode(text, add_special_tokens=False).ids
+        b = self.b.encode(text)
+        if b"".join([self.bytes_b[i] for i in b]) != text.encode():  # byte-level tokens always spell the text
+            return None
+        ends_a = {end: k for k, end in enumerate(accumulate([self.size_a[i] for i in a]), 1)}
+        names, groups, links, at_a, at_b = self.names, [], [], 0, 0
+        for k, end in enumerate(accumulate([self.size_b[i] for i in b]), 1):
+            if end in ends_a:
+                j = ends_a[end]
+                groups.append(f"{','.join([names[i] for i in a[at_a:j]])}|{','.join([names[i] for i in b[at_b:k]])}")
+                links.append(a[j - 1] << 32 | b[k - 1])
+                at_a, at_b = j, k
+        return ";".join(groups), pack(f"<{len(links)}q", *links), len(a), len(b)
 
     def align(self, text: str) -> tuple[int, int, int, str, np.ndarray]:
         """Tokens of both kinds, groups, their digest and all links of a text that is not empty."""
-        parts = [self[p] for p in (_CUT.split(text) if self.whole_words else [text])]
+        text = f" {text}"
+        stretches = [text] if any(pair in text for pair in self.crossing) else _STRETCHES.findall(text)
+        parts = list(map(self.__getitem__, stretches))
         if None in parts:
             return 0, 0, 0, "", np.zeros(0, np.int64)
-        links = np.frombuffer(b"".join([p.links for p in parts]), np.int64)
-        digest = sha256(";".join([p.groups for p in parts]).encode()).hexdigest()
-        return sum([p.n_a for p in parts]), sum([p.n_b for p in parts]), len(links), digest, links
+        groups, links, n_a, n_b = zip(*parts)
+        links = np.frombuffer(b"".join(links), np.int64)
+        return sum(n_a), sum(n_b), len(links), sha256(";".join(groups).encode()).hexdigest(), links
 
 
 @lru_cache(maxsize=1)

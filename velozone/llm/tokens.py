@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -36,23 +37,25 @@ BYTE_LETTERS = dict(enumerate(_byte_letters()))
 
 
 class TextCache(dict):
-    """Results by text, up to a total size.  Long texts are not kept; a full cache starts anew."""
+    """Results of ``work_out`` by text.  Texts not used for long go once ``CACHE_BYTES`` are held; long ones are not kept."""
 
-    def __init__(self, start: dict | None = None):
-        super().__init__(start or {})
-        self.start, self.held = start or {}, 0
+    def __init__(self):
+        super().__init__()
+        self.old, self.held = {}, 0
+
+    def work_out(self, text: str | bytes):
+        raise NotImplementedError
 
-    def keep(self, text: str | bytes, result, size: int) -> None:
-        """Keep ``result``, which together with ``text`` takes ``size`` bytes beside the objects themselves."""
-        size += 250
-        if size > CACHE_BYTES // 1000:
-            return
-        if self.held + size > CACHE_BYTES:
-            self.clear()
-            self.update(self.start)
-            self.held = 0
-        self[text] = result
-        self.held += size
+    def __missing__(self, text: str | bytes):
+        result = self.old[text] if text in self.old else self.work_out(text)
+        size = 100 + getsizeof(text) + getsizeof(result) + (sum(map(getsizeof, result)) if isinstance(result, tuple) else 0)
+        if size < CACHE_BYTES // 1000:
+            if self.held + size > CACHE_BYTES // 2:  # what is used again moves on from the old half
+                self.old, self.held = dict(self), 0
+                self.clear()
+            self[text] = result
+            self.held += size
+        return result
 
 
 def whole_tokens(path: str) -> set[str]:
@@ -74,14 +77,12 @@ class _Costs(TextCache):
     """Tokens of each piece of text: 1 for whole tokens, else as many as merging leaves."""
 
     def __init__(self, definition: str, whole: set[str]):
-        super().__init__(dict.fromkeys(whole, 1))
-        self.tokenizer = Tokenizer.from_str(definition)
+        super().__init__()
+        self.tokenizer, self.whole = Tokenizer.from_str(definition), whole
         self.model = self.tokenizer.model
 
-    def __missing__(self, piece: str) -> int:
-        cost = len(self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_LETTERS)))
-        self.keep(piece, cost, 4 * len(piece))
-        return cost
+    def work_out(self, piece: str) -> int:
+        return 1 if piece in self.whole else len(self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_LETTERS)))
 
 
 @lru_cache(maxsize=1)
@@ -126,11 +127,9 @@ class _Pieces(TextCache):
         super().__init__()
         self.model = model
 
-    def __missing__(self, piece: str) -> bytes:
+    def work_out(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
-        ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
-        self.keep(piece, ids, 4 * len(piece) + len(ids))
-        return ids
+        return np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
 
 
 def _word_pattern(definition: str) -> regex.Pattern | None:
@@ -154,15 +153,12 @@ class _Ids(TextCache):
         self.pattern, self.pieces = _word_pattern(definition), _Pieces(self.tokenizer.model)
         self.special = regex.compile("|".join(regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
 
-    def __missing__(self, stretch: bytes) -> bytes:
+    def work_out(self, stretch: bytes) -> bytes:
         """Encode a new stretch: a plain Latin one by its pieces, any other by the whole tokenizer."""
         text = stretch.decode()
         if self.pattern and _LATIN.fullmatch(text) and not self.special.search(text):
-            ids = b"".join(map(self.pieces.__getitem__, self.pattern.findall(text.lower())))
-        else:
-            ids = self.encode(text)
-        self.keep(stretch, ids, len(stretch) + len(ids))
-        return ids
+            return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text.lower())))
+        return self.encode(text)
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
