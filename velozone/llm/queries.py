@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velozone.llm import (alignment, decontamination, hosts, html, licenses, negatives, packing, quality, repeats, sharding,
-                          simhash, tokens)
+from velozone.llm import (alignment, decontamination, fingerprints, hosts, html, licenses, negatives, packing, quality, repeats,
+                          sharding, simhash, tokens)
 from velozone.session import ensure_checkpoint_dir
 
 
@@ -121,3 +121,8 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the byte-level tokens and the word pieces of every document line up."""
     docs = _table(spark, tables_dir, "documents")
     return alignment.align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how near the copy and the next document are."""
+    return fingerprints.compare_with_next(_table(spark, tables_dir, "documents"))
