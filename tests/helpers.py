@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import duckdb
 import numpy as np
@@ -20,9 +21,9 @@ def duck(tables_dir: str):
 
 
 def _clean(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
-    return v
+    return pd.Timestamp(v) if isinstance(v, date) else v
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rtol: float = 1e-9, atol: float = 1e-9):

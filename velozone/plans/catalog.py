@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from velozone.functions.months import bike_file_month, month_of, parse_local_time, trip_file_month
 from velozone.operators import approx
 from velozone.operators import businesses as biz
+from velozone.operators import demand, fleet
 from velozone.operators import graphs
 from velozone.operators import learning as learn
 from velozone.operators import planning as plan
@@ -656,3 +657,48 @@ def next_station_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = Layers(spark, tables_dir)
     points = _stored(spark, plan.demand_points(layers.grid_visits, layers.zones), "demand_points")
     return plan.next_station_sites(spark, _stored(spark, plan.site_candidates(points, layers.stations), "sites"))
+
+
+# ---------------------------------------------------------------- the bike fleet
+
+def rides_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most bikes on the road at once on each day, when that was, and the hours ridden."""
+    return fleet.rides_under_way(Layers(spark, tables_dir).inputs.bike_rides)
+
+
+def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes that were moved between rides, per month and pair of stations."""
+    return fleet.bike_relocations(Layers(spark, tables_dir).inputs.bike_rides)
+
+
+def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each bike station stood where."""
+    return fleet.station_history(Layers(spark, tables_dir).inputs.bike_rides)
+
+
+def bike_time_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxi trips that took longer than the usual bike ride between the same zones."""
+    layers = Layers(spark, tables_dir)
+    return fleet.bike_time_savings(layers.inputs.taxi_zone_rows, layers.inputs.bike_rides, layers.stations, layers.zones)
+
+
+# ---------------------------------------------------------------- unusual demand
+
+def demand_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a zone's taxi demand moved to a lasting new level."""
+    return demand.demand_breaks(Layers(spark, tables_dir).taxi_zone_months)
+
+
+def demand_hot_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones surrounded by more, or less, taxi demand than chance would explain."""
+    layers = Layers(spark, tables_dir)
+    shapes = layers.inputs.zone_shapes
+    projected = ingest_zones(shapes).select("zone_id", F.col("rings").alias("geometry"))
+    return demand.demand_hot_spots(shapes.select(F.col("objectid").alias("zone_id")), layers.taxi_zone_months, sp.zone_adjacency(projected))
+
+
+def expected_zone_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips between zones beside what departures, arrivals and distance would lead one to expect."""
+    layers = Layers(spark, tables_dir)
+    flows = vis.zone_od_matrix(layers.zone_trips)
+    return demand.expected_zone_flows(flows.withColumnsRenamed({"pickup_zone_id": "from_zone_id", "dropoff_zone_id": "to_zone_id"}), layers.centroids)

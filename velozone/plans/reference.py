@@ -81,6 +81,10 @@ QUERY_SQL = {
     "station_dock_needs": "station_day_balances",
     "zone_pair_bike_share": "taxi_and_bike_zone_pairs",
     "trip_end_accounting": "trip_end_fates",
+    "rides_under_way": "rides_on_the_road",
+    "bike_relocations": "bike_moves_between_rides",
+    "station_history": "station_versions",
+    "bike_time_savings": "taxi_trips_slower_than_bikes",
 }
 
 
