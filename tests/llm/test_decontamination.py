@@ -1,9 +1,11 @@
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from velozone.llm.decontamination import benchmark_matches, is_contaminated
+from velozone.llm.decontamination import TestSuffixes, _judge, benchmark_matches, is_contaminated
 
 DOCS, ITEMS = "doc_id long, text string, n_hit string", "item_id long, text string"
 
@@ -59,8 +61,10 @@ def check(frame, docs, items, **options):
         assert (r["n_words"], r["n_hit"], r["items"]) == want[r["doc_id"]]
         for m in r["matches"]:  # every match is verbatim and cannot be made longer
             doc = words(r["text"])
-            assert any(words(t)[m["item_word"]:m["item_word"] + m["length"]] == doc[m["word"]:m["word"] + m["length"]]
-                       for i, t in items if i == m["item"])
+            item = next(words(t) for i, t in items if i == m["item"])
+            a, w, n = m["item_word"], m["word"], m["length"]
+            assert item[a:a + n] == doc[w:w + n]
+            assert n < 5 or not (a and w and item[a - 1] == doc[w - 1]) and item[a + n:a + n + 1] != (doc[w + n:w + n + 1] or [None])
 
 
 def test_equals_brute_force(frame):
@@ -92,3 +96,20 @@ def test_nulls_empty_tables_and_long_texts(frame, spark):
 def test_contaminated_from_one_word_in_twenty(spark):
     rows = spark.createDataFrame([(0, 0), (100, 4), (100, 5), (3, 3)], "n_words long, n_hit long")
     assert [r[0] for r in rows.select(is_contaminated()).collect()] == [False, False, True, True]
+
+
+def test_repeated_words_take_memory_by_length_not_by_pairs():
+    tests = TestSuffixes(pa.table({"id": [1, 2], "text": ["so " * 800, "so " * 800]}), 13)
+    text = pa.array(["so " * 80_000])
+    tracemalloc.start()
+    n_words, n_hit, items, matches = _judge(text, None, tests)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (n_words[0].as_py(), n_hit[0].as_py(), items[0].as_py()) == (80_000, 80_000, [1, 2])
+    assert max(m["length"] for m in matches[0].as_py()) == 800
+    assert peak < 200_000_000
+
+
+def test_column_names_that_differ_in_case(frame):
+    docs = frame([(1, "one two three", 5, 6)], "doc_id long, text string, N_HIT int, Matches int")
+    assert benchmark_matches(docs, frame([(1, "two")], ITEMS)).columns == ["doc_id", "text", "n_words", "n_hit", "items", "matches"]

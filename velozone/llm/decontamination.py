@@ -2,8 +2,8 @@
 
 Every task cuts its documents into shards, sorts the suffixes of each shard
 into a suffix array, and binary-searches every benchmark suffix in it.  The
-suffixes that share a whole window give the places of verbatim matches, which
-are then joined to the longest ones.  Documents never leave their task; only
+suffixes that share a whole window are one range of the array and give the places
+of verbatim matches, which are then joined to the longest ones.  Documents never leave their task; only
 the benchmark is sent to the tasks, in blocks of bounded size.
 """
 
@@ -23,31 +23,46 @@ from velozone.session import ensure_checkpoint_dir
 
 _RESULTS = ("n_words long, n_hit long, items array<long>, "
             "matches array<struct<item: long, item_word: int, word: int, length: int>>")
+_ASKED = 100_000  # windows searched at once
 
 
 class TestSuffixes:
-    """The benchmark's words as codes, and its suffixes cut to one window each.
+    """The benchmark's words as codes, with its suffixes grouped by their first words, the window.
 
-    An item of fewer words than a window is one suffix, the whole item.
+    An item of fewer words than a window is one suffix, the whole item.  Equal
+    windows are one group, which is searched once.
     """
 
     __test__ = False
 
     def __init__(self, items: pa.Table, window: int):
         words = split_words(items["text"], ALPHANUMERIC, lower=True)
-        self.vocabulary = np.unique(words.hash)
-        codes = np.append(np.searchsorted(self.vocabulary, words.hash) + 1, np.zeros(window, np.int64))
+        self.window, self.vocabulary = window, np.unique(words.hash)
         sizes = np.diff(words.first)
         item = np.repeat(np.arange(len(sizes)), sizes)
-        place = np.arange(len(item)) - words.first[item]
-        starts = np.flatnonzero((place == 0) | (place + window <= sizes[item]))
-        self.item, self.place = item[starts], place[starts]
-        self.length = np.minimum(sizes[self.item], window)
-        inside = np.arange(window) < self.length[:, None]
-        self.words = np.where(inside, codes[starts[:, None] + np.arange(window)], 0)
-        self.inside = inside
+        self.words = np.zeros(len(item) + len(sizes) + window, np.int32)  # a 0 after every item
+        at = np.arange(len(item)) + item
+        self.words[at] = np.searchsorted(self.vocabulary, words.hash) + 1
+        self.item, self.place = np.zeros((2, len(self.words)), np.int32)
+        self.item[at], self.place[at] = item, np.arange(len(item)) - words.first[item]
+        whole = np.zeros(len(self.words), bool)
+        whole[at] = (self.place[at] == 0) | (self.place[at] + window <= sizes[item])
         self.ids = items["id"].to_pylist()
 
+        order = suffix_array(self.words.astype(np.int64), window)
+        self.members = order[whole[order]]
+        new, same = np.zeros(len(self.members), bool), np.ones(max(0, len(self.members) - 1), bool)
+        new[:1] = True
+        for k in range(window):
+            here, before = self.words[self.members[1:] + k], self.words[self.members[:-1] + k]
+            new[1:] |= same & (here != before)
+            same &= (here == before) & (here != 0)
+        self.first = np.append(np.flatnonzero(new), len(self.members))
+        self.group = np.full(len(self.words), -1)
+        self.group[self.members] = np.cumsum(new) - 1
+        self.begin = self.members[self.first[:-1]]
+        self.length = np.minimum(sizes[self.item[self.begin]], window)
+
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """Codes of document words; 0 for a word that no item has."""
         if not len(self.vocabulary):
@@ -56,52 +71,77 @@ class TestSuffixes:
         return np.where(self.vocabulary[at] == hashes, at + 1, 0)
 
     def search(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a test suffix and a place in ``codes`` that starts with its window."""
-        window = self.words.shape[1]
-        order = suffix_array(codes, window)
-        text = np.append(codes, np.zeros(window, np.int64))
+        """Every pair of a group of suffixes and a place in ``codes`` that starts with its window.
+
+        At most one window of each length starts at a place.
+        """
+        order = suffix_array(codes, self.window)
+        text = np.append(codes, np.zeros(self.window, np.int64))
         present = np.zeros(len(self.vocabulary) + 1, bool)
         present[codes] = True
-        asked = np.flatnonzero((present[self.words] | ~self.inside).all(axis=1))
+        missing = np.append(0, np.cumsum(~present[self.words]))
+        asked = np.flatnonzero(missing[self.begin] == missing[self.begin + self.length])
+        found = [self._places(asked[k:k + _ASKED], order, text) for k in range(0, len(asked), _ASKED)]
+        return tuple(np.concatenate([x[k] for x in found]) if found else np.zeros(0, np.int64) for k in (0, 1))
+
+    def _places(self, asked: np.ndarray, order: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        window = np.arange(self.window)
+        inside = window < self.length[asked][:, None]
+        wanted = self.words[self.begin[asked][:, None] + window]
         bounds = []
         for beyond in (False, True):  # the first suffix not below the window, then the first above it
             low, high = np.zeros(len(asked), np.int64), np.full(len(asked), len(order))
             while (open_ := low < high).any():
                 mid = (low + high) // 2
-                there = text[order[np.minimum(mid, len(order) - 1)][:, None] + np.arange(window)]
-                differs = (there != self.words[asked]) & self.inside[asked]
+                there = text[order[np.minimum(mid, len(order) - 1)][:, None] + window]
+                differs = (there != wanted) & inside
                 first = differs.argmax(axis=1)[:, None]
-                less = np.take_along_axis(there < self.words[asked], first, 1)[:, 0] & differs.any(axis=1)
+                less = np.take_along_axis(there < wanted, first, 1)[:, 0] & differs.any(axis=1)
                 less |= beyond & ~differs.any(axis=1)
                 low, high = np.where(open_ & less, mid + 1, low), np.where(open_ & ~less, mid, high)
             bounds.append(low)
         count = bounds[1] - bounds[0]
         ends = np.cumsum(count)
-        rows = np.arange(count.sum()) + np.repeat(bounds[0] - (ends - count), count)
-        return np.repeat(asked, count), order[rows]
-
-
-def _judge(texts: pa.Array, earlier: list | None, tests: TestSuffixes) -> list[pa.Array]:
-    """Result columns of one shard; ``earlier``: matches with other blocks of the benchmark."""
+        return np.repeat(asked, count), order[np.arange(count.sum()) + np.repeat(bounds[0] - (ends - count), count)]
+
+    def longest(self, words: list[int], groups: list[int]) -> Iterator[dict]:
+        """Matches that cover the windows ``groups``, found in a document at ``words``, and can't be made longer."""
+        found, k = dict(zip(words, groups)), 0
+        while k < len(words):
+            suffixes, start = self.members[self.first[groups[k]]:self.first[groups[k] + 1]], words[k]
+            while k + 1 < len(words) and words[k + 1] == words[k] + 1:
+                longer = suffixes[self.group[suffixes + 1] == groups[k + 1]] + 1
+                if not len(longer):
+                    break
+                suffixes, k = longer, k + 1
+            at = int(suffixes[0]) - (words[k] - start)
+            while self.group[at - 1] == found.get(start - 1, -2):
+                at, start = at - 1, start - 1
+            yield {"item": self.ids[self.item[at]], "item_word": int(self.place[at]), "word": start, "length": words[k] + self.window - start}
+            k += 1
+
+
+def _judge(texts: pa.Array, earlier: tuple[list, list] | None, tests: TestSuffixes) -> list[pa.Array]:
+    """Result columns of one shard; ``earlier``: items and matches found in other blocks of the benchmark."""
     words = split_words(texts, ALPHANUMERIC, lower=True)
     codes = np.zeros(len(words.hash) + len(texts), np.int64)  # a 0 after every text
     text = np.repeat(np.arange(len(texts)), np.diff(words.first))
     codes[np.arange(len(text)) + text] = tests.codes(words.hash)
-    suffix, place = tests.search(codes)
-    owner = np.searchsorted(words.first + np.arange(len(texts) + 1), place, side="right") - 1
-    word = place - (words.first + np.arange(len(texts) + 1))[owner]
-    item, at, length = tests.item[suffix], tests.place[suffix], tests.length[suffix]
-    by = np.lexsort([at, word - at, item, owner])  # windows that go on one word later are one match
-    owner, word, item, at, length = owner[by], word[by], item[by], at[by], length[by]
-    new = np.ones(len(by), bool)
-    new[1:] = ((owner[1:] != owner[:-1]) | (item[1:] != item[:-1]) | (word[1:] != word[:-1] + 1)
-               | (at[1:] != at[:-1] + 1))
-    begin = np.flatnonzero(new)
-    last = np.append(begin[1:], len(by))[:len(begin)] - 1
-    size = word[last] - word[begin] + length[last]
-    found = [list(x or []) for x in earlier] if earlier else [[] for _ in range(len(texts))]
-    for o, i, a, w, n in zip(*(x.tolist() for x in (owner[begin], item[begin], at[begin], word[begin], size))):
-        found[o].append({"item": tests.ids[i], "item_word": a, "word": w, "length": n})
+    group, place = tests.search(codes)
+    begins = words.first + np.arange(len(texts) + 1)
+    owner = np.searchsorted(begins, place, side="right") - 1
+    by = np.lexsort([place, owner])
+    group, owner, word = group[by], owner[by], (place - begins[owner])[by]
+    items, found = earlier or ([[] for _ in range(len(texts))] for _ in range(2))
+    cuts = np.append(np.flatnonzero(np.diff(owner, prepend=-1)), len(owner))
+    for a, b in zip(cuts, cuts[1:]):
+        own, at, doc = group[a:b], word[a:b], owner[a]
+        full = tests.length[own] == tests.window
+        found[doc] += tests.longest(at[full].tolist(), own[full].tolist())
+        for g, w in zip(own[~full].tolist(), at[~full].tolist()):  # whole items
+            found[doc].append({"item": tests.ids[tests.item[tests.begin[g]]], "item_word": 0, "word": w, "length": int(tests.length[g])})
+        listed = {i for g in np.unique(own) for i in np.unique(tests.item[tests.members[tests.first[g]:tests.first[g + 1]]]).tolist()}
+        items[doc] = sorted({*items[doc], *(tests.ids[i] for i in listed)} - {None})
     n_hit = []
     for own in found:
         end = total = 0
@@ -109,7 +149,6 @@ def _judge(texts: pa.Array, earlier: list | None, tests: TestSuffixes) -> list[p
             total += max(0, end_ - max(begin_, end))
             end = max(end, end_)
         n_hit.append(total)
-    items = [sorted({m["item"] for m in own if m["item"] is not None}) for own in found]
     return [pa.array(np.diff(words.first), pa.int64()), pa.array(n_hit, pa.int64()), pa.array(items, pa.list_(pa.int64())),
             pa.array(found, pa.list_(pa.struct([("item", pa.int64()), ("item_word", pa.int32()),
                                                 ("word", pa.int32()), ("length", pa.int32())])))]
@@ -124,15 +163,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     lower-cased.  A match is ``window`` consecutive words of an item or more,
     or a whole item that is shorter.  Added columns: ``n_words``; ``n_hit``,
     the words under any match; ``items``, the ids of the items matched, sorted;
-    ``matches``, the longest matches with their places, counted in words.
+    ``matches``, the longest matches with their places, counted in words.  A
+    stretch that occurs several times in the benchmark is listed once.
 
     A null or empty text has no words and no matches, and neither has an empty
     item.  An item without an id hits words but is not listed; items that share
     an id are listed once.  Input columns named like an added one are replaced.
     A benchmark of more than ``block_bytes`` is searched block by block.
     """
-    added = [c.split()[0] for c in ("n_words", "n_hit", "items", "matches")]
-    rest = [c for c in docs.columns if c not in added]
+    added = ["n_words", "n_hit", "items", "matches"]
+    rest = [c for c in docs.columns if c.lower() not in added]
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
@@ -141,7 +181,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
         own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
         tests = docs.sparkSession.sparkContext.broadcast(TestSuffixes(own, window))
 
-        def search(batches: Iterator[pa.RecordBatch], tests=tests) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], tests=tests, block=block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = batch.column(text_col)
                 ends = np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
@@ -149,7 +189,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
                 for a, b in zip([0, *cuts], [*cuts, len(batch)]):
                     if a < b:
                         part = batch.slice(a, b - a)
-                        earlier = part.column("matches").to_pylist() if "matches" in part.schema.names else None
+                        earlier = tuple(part.column(c).to_pylist() for c in added[2:]) if block else None
                         columns = _judge(part.column(text_col), earlier, tests.value)
                         yield pa.RecordBatch.from_arrays([part.column(c) for c in rest] + columns, rest + added)
 
