@@ -68,3 +68,22 @@ def test_malformed_markup_keeps_text_and_stays_fast():
     assert visible_text("".join(f"<blockquote>{w}" for w in words[:3000])).split() == words[:3000]
     assert visible_text("<i hidden>" + "<b>" * 3000 + "x" + "</b>" * 3000 + "y</i>z") == "z"
     assert len(visible_text("<a " * 200_000)) == 600_000 - 1
+
+
+def test_tables_that_arrange_the_page_read_like_the_page():
+    page = "<h1>Title</h1><p>First paragraph.<p>Second.<ul><li>a<li>b</ul><pre>x\n  y</pre><table><tr><td>n<td>1<tr><td>mm<td>2</table>"
+    alone = visible_text(page)
+    assert alone == "Title\n\nFirst paragraph.\n\nSecond.\n\n- a\n- b\n\nx\n  y\n\nn   1\nmm  2"
+    assert visible_text(f"<table><tr><td>{page}</table>") == alone
+    assert visible_text(f"<table><tr><td><table><tr><td>{page}</table></table>") == alone
+    assert visible_text(f"<table><tr><td>Menu<td>{page}<td>End</table>") == f"Menu\n\n{alone}\n\nEnd"
+
+
+def test_cells_over_several_columns_or_rows_line_up():
+    page = """<table><tr><th rowspan=2>Name<th colspan="2">Contact<th>Age<tr><td>mail<td>phone<td>years
+              <tr><td>Ann<td>a@b.example<td>12<td>30<tr><td colspan=3>all of them together<td>x</table>"""
+    assert visible_text(page) == ("Name  Contact             Age\n"
+                                  "      mail         phone  years\n"
+                                  "Ann   a@b.example  12     30\n"
+                                  "all of them together      x")
+    assert visible_text("<table><tr><td colspan=99999 rowspan=99999>a<td>b<tr><td>c</table>").split() == ["a", "b", "c"]

@@ -1,3 +1,5 @@
+import pytest
+
 from velozone.llm.licenses import RULES, SENTENCES, scan_licences
 
 SCHEMA = "doc_id long, text string, licences int"
@@ -81,3 +83,32 @@ def test_thousands_of_licence_sentences(frame, spark):
     rows = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.licences for r in rows] == [[], ["BSD-2-Clause"], []]
     assert [len(r.sentence_ids) for r in rows] == [20_000, 20_003, 0]
+
+
+@pytest.fixture(scope="module")
+def verdicts():
+    rest = "Redistributions of source code must retain the above copyright notice. Redistributions in binary form must reproduce the above copyright notice."
+    return {
+        f"Copyright X. All rights reserved. Redistribution and use in source and binary forms, with or without modification, are permitted. {rest}":
+            (["BSD-2-Clause"], True),
+        "SPDX-License-Identifier: CC-BY-4.0": (["cc-by-4.0"], True),
+        "Creative Commons Attribution-Share Alike 3.0": (["CC-BY-SA"], False),
+        "Under GPLv3": (["GPL-3.0"], False), "GPLv2 or later": (["GPL-2.0"], False), "LGPLv3": (["LGPL"], False),
+        "License: MIT": (["MIT"], True), "MIT licence": (["MIT"], True), "License: Apache-2.0": (["Apache-2.0"], True),
+        "Eclipse Public License 2.0": (["EPL"], False), "Boost Software License": (["BSL-1.0"], True),
+        "GNU Free Documentation License": (["GFDL"], False),
+        "see https://creativecommons.org/licenses/by-nc-sa/4.0/ for terms": (["CC-BY-NC-SA"], False),
+        "https://creativecommons.org/licenses/by/4.0/": (["CC-BY"], True), "creativecommons.org/publicdomain/zero/1.0": (["CC0-1.0"], True),
+        "cc\nby-nd": (["CC-BY-ND"], False),
+        "SPDX-License-Identifier: MIT OR GPL-2.0-only": (["mit", "gpl-2.0-only"], True),
+        "SPDX-License-Identifier: MIT AND GPL-2.0-only": (["mit", "gpl-2.0-only"], False),
+        "SPDX-License-Identifier: (MIT OR GPL-2.0-only) AND (ISC AND (Zlib OR MPL-2.0))": (["mit", "gpl-2.0-only", "isc", "zlib", "mpl-2.0"], True),
+        "SPDX-License-Identifier: (MIT OR ISC) AND GPL-2.0-only WITH Classpath-exception-2.0": (["mit", "isc", "gpl-2.0-only"], False),
+        "SPDX-License-Identifier: MIT AND GPL-2.0-only OR Apache-2.0": (["mit", "gpl-2.0-only", "apache-2.0"], True),
+    }
+
+
+def test_verdicts(frame, verdicts):
+    rows = scan_licences(frame([(i, text, 5) for i, text in enumerate(verdicts)], SCHEMA)).collect()
+    got = {list(verdicts)[r.doc_id]: (r.licences, r.permissive) for r in rows}
+    assert got == verdicts

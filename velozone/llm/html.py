@@ -3,14 +3,17 @@
 The markup is read into nested elements with the end tags that HTML lets
 authors leave out.  An element is rendered when it closes: hidden ones vanish,
 blocks start on lines of their own, list items get their marks, and table
-cells are padded so that columns line up.
+cells are padded so that columns line up.  Tables that only arrange parts of the
+page are read cell by cell.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+(?=>)|[^>]*+)>|<[!?/][^>]*+>?""", re.S)
 _HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|(?:^|\s)type\s*=\s*["']?hidden\b|style\s*=\s*["'][^"']*?(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
 _START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(-?\d{1,9})""", re.I)
+_SPAN = re.compile(r"""(?:^|\s)(col|row)span\s*=\s*["']?(\d{1,5})""", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,17 +53,20 @@ _MAX_DEPTH = 512
 class _Block:
     """Finished lines, and the empty lines wanted around them."""
 
-    __slots__ = ("margin", "text", "cells")
+    __slots__ = ("margin", "text", "cells", "inline", "parts", "span")
 
-    def __init__(self, text: str, margin: int = 0, cells: list | None = None):
-        self.text, self.margin, self.cells = text, margin, cells
+    def __init__(self, text: str, margin: int = 0, cells: list[_Block] | None = None, inline: bool = False,
+                 parts: list[_Block] | None = None, span: tuple[int, int] = (1, 1)):
+        self.text, self.margin, self.inline = text, margin, inline
+        self.cells = cells  # of a table row
+        self.parts, self.span = parts or [self], span  # of a cell: its blocks, and how many columns and rows it takes
 
 
 class _Element:
-    __slots__ = ("tag", "hidden", "content", "number")
+    __slots__ = ("tag", "hidden", "content", "number", "span")
 
-    def __init__(self, tag: str, hidden: bool, number: int = 1):
-        self.tag, self.hidden, self.content, self.number = tag, hidden, [], number
+    def __init__(self, tag: str, hidden: bool, number: int = 1, span: tuple[int, int] = (1, 1)):
+        self.tag, self.hidden, self.content, self.number, self.span = tag, hidden, [], number, span
 
 
 def _blocks(content: list, preformatted: bool) -> list[_Block]:
@@ -77,7 +84,7 @@ def _blocks(content: list, preformatted: bool) -> list[_Block]:
             else:
                 text = "\n".join(_SPACE.sub(" ", x).strip(" ") for x in text.split("\0")).strip("\n")
             if text.strip():
-                out.append(_Block(text))
+                out.append(_Block(text, inline=not preformatted))
             line = []
             if item is not None:
                 out.append(item)
@@ -99,15 +106,53 @@ def _join(blocks: list[_Block]) -> str:
     return "".join(parts)
 
 
-def _table(rows: list[list[str]]) -> str:
-    """Rows with their cells in columns two spaces apart; a cell's line breaks become spaces."""
-    rows = [[" ".join(cell.split()) for cell in row] for row in rows]
-    widths: list[int] = []
+def _place(rows: list[list[_Block]]) -> list[list[tuple[int, _Block]]]:
+    """Each row's cells with their columns, past the cells that reach down from rows above."""
+    out, taken = [], {}
     for row in rows:
-        for i, cell in enumerate(row[:-1]):  # nothing follows a row's last cell
-            widths += [0] * (i + 1 - len(widths))
-            widths[i] = max(widths[i], len(cell))
-    return "\n".join("  ".join([c.ljust(widths[i]) for i, c in enumerate(row[:-1])] + row[-1:]).rstrip() for row in rows)
+        column, placed, below = 0, [], {c: n - 1 for c, n in taken.items() if n > 1}
+        for cell in row:
+            while column in taken:
+                column += 1
+            placed.append((column, cell))
+            if cell.span[1] > 1:
+                below.update(dict.fromkeys(range(column, column + cell.span[0]), cell.span[1] - 1))
+            column += cell.span[0]
+        out.append(placed)
+        taken = below
+    return out
+
+
+def _table(rows: list[list[_Block]]) -> list[_Block]:
+    """Rows with their cells in columns two spaces apart; a cell's line breaks become spaces.
+
+    Where a cell holds several blocks, the row only arranges parts of the page:
+    its cells follow each other as blocks.
+    """
+    out: list[_Block] = []
+    placed = [(row, any(len(c.parts) > 1 or not c.parts[0].inline and "\n" in c.text for _, c in row)) for row in _place(rows)]
+    columns = sorted({column for row, arranges in placed if not arranges for column, _ in row})
+    widths, wide = dict.fromkeys(columns, 0), []
+    lines = [None if arranges else [(column, " ".join(cell.text.split()), cell.span[0]) for column, cell in row] for row, arranges in placed]
+    for line in filter(None, lines):
+        for column, text, span in line[:-1]:  # nothing follows a row's last cell
+            if span == 1:
+                widths[column] = max(widths[column], len(text))
+            else:
+                wide.append((column, text, span))
+    for column, text, span in wide:
+        own = columns[bisect_left(columns, column):bisect_left(columns, column + span)]
+        widths[own[-1]] += max(0, len(text) - sum(widths[c] + 2 for c in own) + 2)
+    start = dict(zip(columns, accumulate([widths[c] + 2 for c in columns], initial=0)))
+    for (row, _), line in zip(placed, lines):
+        if line is None:
+            out += [part for _, cell in row for part in cell.parts if part.text]
+        else:
+            text = ""
+            for column, cell, _ in line:
+                text = text.ljust(start[column]) + cell
+            out.append(_Block(text.rstrip()))
+    return out
 
 
 def _close(element: _Element, parent: _Element) -> None:
@@ -121,11 +166,10 @@ def _close(element: _Element, parent: _Element) -> None:
     blocks = _blocks(element.content, tag == "pre")
     margin = BLOCKS[tag]
     if tag in ("td", "th"):
-        parent.content.append(_Block(_join(blocks), cells=[]))
+        parent.content.append(_Block(_join(blocks), cells=[], parts=blocks, span=element.span))
     elif tag == "tr":
-        cells = [b.text for b in blocks]
-        if any(cells):
-            parent.content.append(_Block("  ".join(cells), cells=cells))
+        if any(b.text for b in blocks):
+            parent.content.append(_Block("  ".join(b.text for b in blocks), cells=blocks))
     elif tag in ("table", "tbody", "thead", "tfoot"):
         if tag != "table":
             parent.content += blocks
@@ -136,7 +180,7 @@ def _close(element: _Element, parent: _Element) -> None:
                 rows.append(block.cells)
                 continue
             if rows:
-                done.append(_Block(_table(rows)))
+                done += _table(rows)
                 rows = []
             if block is not None and block.text:
                 done.append(block)
@@ -215,7 +259,8 @@ def visible_text(html: str | None) -> str:
             element = stack.pop()
             _close(element, stack[-1])
         start = _START.search(attributes) if tag == "ol" else None
-        stack.append(_Element(tag, hidden, int(start[1]) if start else 1))
+        span = {k.lower(): min(int(n), 1000) or 1 for k, n in _SPAN.findall(attributes)} if tag in ("td", "th") else {}
+        stack.append(_Element(tag, hidden, int(start[1]) if start else 1, (span.get("col", 1), span.get("row", 1))))
         if tag in RAW:  # no markup inside
             close = re.compile(f"</{tag}(?=[\\s/>])[^>]*>?", re.I).search(html, at)
             if not hidden:

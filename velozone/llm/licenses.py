@@ -9,32 +9,43 @@ expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
+def _creative_commons(short: str, name: str) -> str:
+    return rf"\bcc[- ]{short}\b|(creative commons )?{name}|creativecommons\.org/licenses/{short}\b"
+
+
 #: Identifier and pattern of each known sentence, in lower case with single spaces.  Where several fit at one place, the
 #: first counts, so specific ones stand before general ones and begin no later.
 SENTENCES = [
     # references to a licence by name
     ("SpdxTag", r"spdx-license-identifier: ?[( ]*[a-z0-9].*"),
-    ("AgplRef", r"\b(affero general public license|agpl)\b"),
-    ("LgplRef", r"\b((lesser|library) general public license|lgpl)\b"),
-    ("Gpl3Ref", r"\b(gnu general public license|(gnu )?gpl)(,? version|,? v)? ?3\b"),
-    ("Gpl2Ref", r"\b(gnu general public license|(gnu )?gpl)(,? version|,? v)? ?2\b"),
+    ("AgplRef", r"\b(affero general public licen[sc]e|agpl(v?[13])?)\b"),
+    ("LgplRef", r"\b((lesser|library) general public licen[sc]e|lgpl(v?[23])?)\b"),
+    ("Gpl3Ref", r"\b(gnu general public licen[sc]e|(gnu )?gpl)(,? ?v(ersion|\.)?)?[ -]?3\b"),
+    ("Gpl2Ref", r"\b(gnu general public licen[sc]e|(gnu )?gpl)(,? ?v(ersion|\.)?)?[ -]?2\b"),
     ("GplVersion3", r"\beither version 3 of the license, or"),
     ("GplVersion2", r"\beither version 2 of the license, or"),
-    ("GplRef", r"\b(gnu general public license|gnu gpl)\b"),
-    ("ApacheRef", r"\bapache license\b|\bapache-2\.0\b"),
-    ("MozillaRef", r"\bmozilla public license\b"),
-    ("MitRef", r"\bmit license\b"),
-    ("BsdRef", r"\bbsd[- ]style license\b|\b(new|simplified|modified|[23]-clause) bsd\b|\bbsd license\b"),
-    ("CcByNcNd", r"\bcc[- ]by-nc-nd\b|(creative commons )?attribution-noncommercial-noderiv"),
-    ("CcByNcSa", r"\bcc[- ]by-nc-sa\b|(creative commons )?attribution-noncommercial-sharealike"),
-    ("CcByNc", r"\bcc[- ]by-nc\b|(creative commons )?attribution-noncommercial\b"),
-    ("CcByNd", r"\bcc[- ]by-nd\b|(creative commons )?attribution-noderiv"),
-    ("CcBySa", r"\bcc[- ]by-sa\b|(creative commons )?attribution-sharealike"),
-    ("CcBy", r"\bcc[- ]by\b|creative commons attribution\b"),
-    ("Cc0", r"\bcc0\b|creative commons zero"),
+    ("GplRef", r"\b(gnu general public licen[sc]e|gnu gpl|licen[sc]e: gpl)\b"),
+    ("FdlRef", r"\b(gnu free documentation licen[sc]e|gfdl)\b"),
+    ("ApacheRef", r"\bapache licen[sc]e\b|\bapache[ -]2\.0\b|\blicen[sc]e: apache\b"),
+    ("MozillaRef", r"\bmozilla public licen[sc]e\b|\bmpl[ -]?[12]\.[01]\b"),
+    ("EclipseRef", r"\beclipse public licen[sc]e\b|\bepl[ -]?[12]\.0\b"),
+    ("BoostRef", r"\bboost software licen[sc]e\b|\bbsl-1\.0\b"),
+    ("MitRef", r"\bmit licen[sc]e\b|\blicen[sc]e: (the )?mit\b"),
+    ("BsdRef", r"\bbsd[- ]style licen[sc]e\b|\b(new|simplified|modified|[23]-clause) bsd\b|\bbsd licen[sc]e\b|\blicen[sc]e: bsd\b"),
+    ("CcByNcNd", _creative_commons("by-nc-nd", "attribution[ -]non-?commercial[ -]no[ -]?deriv")),
+    ("CcByNcSa", _creative_commons("by-nc-sa", "attribution[ -]non-?commercial[ -]share[ -]?alike")),
+    ("CcByNc", _creative_commons("by-nc", "attribution[ -]non-?commercial")),
+    ("CcByNd", _creative_commons("by-nd", "attribution[ -]no[ -]?deriv")),
+    ("CcBySa", _creative_commons("by-sa", "attribution[ -]share[ -]?alike")),
+    ("CcBy", r"\bcc[- ]by\b|creative commons attribution\b|creativecommons\.org/licenses/by\b"),
+    ("Cc0", r"\bcc0\b|creative commons zero|creativecommons\.org/publicdomain/zero\b"),
     # sentences of licence texts
     ("MitGrant", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("MitNotice", r"the above copyright notice and this permission notice shall be included"),
@@ -52,6 +63,11 @@ SENTENCES = [
     ("Reserved", r"\ball rights reserved\b"),
 ]
 
+#: Words without one of which a text has none of the sentences.
+HINTS = ["licen", "gpl", "gfdl", "apache", "mpl", "epl", "bsl-", "bsd", "creative", "attribution", "cc0", "copyright", "permission", "warrant",
+         "redistribution", "endorse", "domain", "reserved"]
+_HINT = r"\bcc[-\s]+by"
+
 #: What the whole sentence must fit for those that are known by their beginning and end.
 WHOLE = {
     "BsdEndorse": r"(?s)^(?>.*?\bneither the names? of )(?>.*? may be used to endorse or promote products)",
@@ -78,6 +94,9 @@ RULES = [
     ("GPL", "GplRef"),
     ("Apache-2.0", "ApacheRef"),
     ("MPL", "MozillaRef"),
+    ("EPL", "EclipseRef"),
+    ("BSL-1.0", "BoostRef"),
+    ("GFDL", "FdlRef"),
     ("MIT", "MitRef"),
     ("BSD", "BsdRef"),
     ("CC-BY-NC-ND", "CcByNcNd"),
@@ -92,7 +111,9 @@ RULES = [
 ]
 
 #: Licences that let a text be used commercially and changed, without terms for what is made from it.
-PERMISSIVE = ["BSD-3-Clause", "BSD-2-Clause", "BSD", "MIT", "ISC", "Zlib", "Apache-2.0", "CC-BY", "CC0-1.0", "public domain"]
+PERMISSIVE = ["BSD-3-Clause", "BSD-2-Clause", "BSD", "MIT", "ISC", "Zlib", "Apache-2.0", "BSL-1.0", "CC-BY", "CC0-1.0", "public domain"]
+#: Tagged licences of that kind.
+PERMISSIVE_TAG = r"^(mit(-0|-modern-variant)?|isc|zlib|0bsd|bsd-[1-4]-clause.*|apache-[12]\.[01]|bsl-1\.0|cc-by-[1-4]\.[05]|cc0-1\.0|unlicense|wtfpl|postgresql|python-2\.0|ncsa)$"
 
 
 def sentences(text: Column) -> Column:
@@ -102,21 +123,42 @@ def sentences(text: Column) -> Column:
     at an empty line and after a licence tag; other line breaks may lie within one.
     """
     plain = F.regexp_replace(text, r"(?m)^[ \t]*(//+|/?\*+/?|#+|--+|;+)[ \t]?", "")
-    parts = F.split(F.regexp_replace(plain, _SPDX, "$1 $2\n\n"), r"(?<=[.!?;:])(?<!(?i)identifier:)\s+|\n\s*\n")
+    parts = F.split(F.regexp_replace(plain, _SPDX, "$1 $2\n\n"), r"(?<=[.!?;:])(?<!(?i)(?:identifier|licen[sc]e):)\s+|\n\s*\n")
     return F.transform(parts, lambda s: F.lower(F.trim(F.regexp_replace(s, r"\s+", " "))))
 
 
+def _may_be_permissive(expression: Column) -> Column:
+    """Whether a reader may choose permissive licences alone under an expression with ``and``, ``or`` and brackets."""
+    plain = F.regexp_replace(F.regexp_replace(expression, r" with [^ ()]+", ""), r"[()]", " $0 ")
+    words = F.filter(F.split(plain, " +"), lambda w: w != "")
+    values = F.transform(words, lambda w: F.when(w.rlike(r"^(and|or|[()])$"), w).when(w.rlike(PERMISSIVE_TAG), F.lit("1")).otherwise(F.lit("0")))
+    start = F.concat(F.lit("( "), F.array_join(values, " "), F.lit(" )"))
+    depth = F.size(F.filter(values, lambda v: v == "("))
+
+    def innermost(state: Column, _: Column) -> Column:  # true: some part between "or"s has only ones
+        true = F.regexp_replace(state, r"\( (?:[01andor ]* or )?1(?: and 1)*+ (?:or [01andor ]*)?\)", "t")
+        return F.translate(F.regexp_replace(true, r"\( [01andor ]*\)", "0"), "t", "1")
+
+    return F.aggregate(F.sequence(F.lit(0), depth), start, innermost) == "1"
+
+
 def _identifiers(text: Column) -> Column:
     """Identifiers of all that is known in a text's sentences, in order; a tag gives one for each licence of its expression."""
     known = F.lit("|".join(f"(?:{pattern})" for _, pattern in SENTENCES))
-    found = F.transform(sentences(text), lambda s: F.struct(s.alias("sentence"), F.regexp_extract_all(s, known, F.lit(0)).alias("parts")))
+    low = F.lower(text)
+    hinted = reduce(or_, [F.contains(low, F.lit(h)) for h in HINTS]) | low.rlike(_HINT)
+    own = F.when(hinted, sentences(text)).otherwise(F.array().cast("array<string>"))
+    found = F.transform(own, lambda s: F.struct(s.alias("sentence"), F.regexp_extract_all(s, known, F.lit(0)).alias("parts")))
 
     def named(part: Column) -> Column:
         out = F.lit(None).cast("string")
         for name, pattern in reversed(SENTENCES):
             out = F.when(part.rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(out)
         licences = F.regexp_replace(F.substring_index(part, "identifier:", -1), r" with [^ ()]+|[()]", " ")
-        tags = F.transform(F.split(F.trim(licences), r" +(?:(?:and|or) +)?"), lambda x: F.concat(F.lit("Spdx:"), x))
+        free = _may_be_permissive(F.substring_index(part, "identifier:", -1))
+        parts = F.split(F.trim(licences), r" +(?:(?:and|or) +)?")
+        tags = F.flatten(F.transform(F.array(free), lambda free: F.transform(parts, lambda x: F.concat(  # worked out once
+            F.when(free & ~x.rlike(PERMISSIVE_TAG), F.lit("SpdxChoice:")).otherwise(F.lit("Spdx:")), x))))
         return F.when(part.startswith("spdx-"), tags).otherwise(F.array(out))
 
     def of_sentence(x: Column) -> Column:
@@ -152,19 +194,23 @@ def _licences(identifiers: Column) -> Column:
 def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``sentence_ids``, ``licences`` and ``permissive``.
 
-``sentence_ids``: known licence sentences and names in the order of the text, as
+    ``sentence_ids``: known licence sentences and names in the order of the text, as
     often as they occur; ``licences``: the licences they make up, in the order
     of the rules, tagged ones (``SPDX-License-Identifier``) last and in lower
     case; ``permissive``: whether all of these are permissive, null without a
-    licence.  A null or empty text has none.  Input columns with these names
+    licence.  Of tagged licences to choose from, one is enough.  "All rights
+    reserved" counts only where no licence is named.  A null or empty text has none.  Input columns with these names
     are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     out = docs.withColumn("sentence_ids", _identifiers(text))
     joined = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
-    tagged = F.transform(F.filter("sentence_ids", lambda i: i.startswith("Spdx:")), lambda i: F.substring_index(i, ":", -1))
+    tagged = F.transform(F.filter("sentence_ids", lambda i: i.startswith("Spdx")), lambda i: F.substring_index(i, ":", -1))
     known = F.when(F.size("sentence_ids") > 0, F.array_distinct(F.concat(_licences(F.regexp_replace(joined, " ", "  ")), tagged))) \
         .otherwise(F.array().cast("array<string>"))
-    allowed = F.array(*[F.lit(x) for p in PERMISSIVE for x in {p, p.lower()}])
-    return out.withColumn("licences", known).withColumn(
-        "permissive", F.when(F.size("licences") > 0, F.forall("licences", lambda x: F.array_contains(allowed, x))))
+    choice = F.transform(F.filter("sentence_ids", lambda i: i.startswith("SpdxChoice:")), lambda i: F.substring_index(i, ":", -1))
+    out = out.withColumn("licences", known)
+    out = out.withColumn("licences", F.when(F.size("licences") > 1, F.array_remove("licences", "all rights reserved")).otherwise(F.col("licences")))
+    needed = F.array_except("licences", choice)
+    return out.withColumn("permissive", F.when(F.size("licences") > 0, F.forall(
+        needed, lambda x: F.array_contains(F.lit(PERMISSIVE), x) | x.rlike(PERMISSIVE_TAG))))
