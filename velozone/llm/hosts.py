@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velozone.llm.columns import unused
 from velozone.session import ensure_checkpoint_dir
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -120,7 +121,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", good_c
     out = pages.drop("host", "path", "rule", "verdict", "expected_share").withColumns(
         {"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
     known = host_reputation(out.select("host", F.col(good_col).alias("good")), **options)
-    known = known.select(F.col("host").alias("_host"), "expected_share", "blocked")
-    learned = F.when(F.col("blocked"), "block").otherwise("allow")
-    return out.withColumn("rule", _longest_rule(rules, lambda r: F.lit(r.rule))).join(known, F.col("host") == F.col("_host")) \
-        .withColumn("verdict", F.coalesce(_longest_rule(rules, lambda r: F.lit(r.verdict)), learned)).drop("_host", "blocked")
+    known_host, blocked = unused(out, "known_host"), unused(out, "blocked")
+    known = known.select(F.col("host").alias(known_host), "expected_share", F.col("blocked").alias(blocked))
+    learned = F.when(F.col(blocked), "block").otherwise("allow")
+    return out.withColumn("rule", _longest_rule(rules, lambda r: F.lit(r.rule))).join(known, F.col("host") == F.col(known_host)) \
+        .withColumn("verdict", F.coalesce(_longest_rule(rules, lambda r: F.lit(r.verdict)), learned)).drop(known_host, blocked)

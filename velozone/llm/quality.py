@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velozone.llm.columns import unused
 from velozone.session import ensure_checkpoint_dir
 
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -80,20 +81,21 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     with these names are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    docs = docs.drop(*[c for c in docs.columns if c in STATISTICS])
+    docs = docs.drop(*STATISTICS)
+    of_words, of_lines = unused(docs, "of_words"), unused(docs, "of_lines")
     words = F.array_remove(F.split(text, _SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     count = lambda column: column.cast("long")
     return docs.select(
         "*", _let(words, lambda w: F.struct(
             count(F.size(w)).alias("n_words"), count(F.length(F.array_join(w, ""))).alias("word_chars"),
-            _repeated_words(w).alias("n_repeat_words"))).alias("_words"),
+            _repeated_words(w).alias("n_repeat_words"))).alias(of_words),
         _let(lines, lambda x: F.struct(count(F.size(x)).alias("n_lines"),
-                                       count(F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))).alias("_lines"),
+                                       count(F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))).alias(of_lines),
         count(F.regexp_count(text, F.lit(r"[#*$%&|<>]"))).alias("n_symbols"),
         count(F.regexp_count(text, F.lit(r"\p{Lu}"))).alias("n_capitals"),
         count(F.regexp_count(text, F.lit(r"[!?]"))).alias("n_marks"),
-    ).select("*", "_words.*", "_lines.*").drop("_words", "_lines")
+    ).select("*", f"{of_words}.*", f"{of_lines}.*").drop(of_words, of_lines)
 
 
 class Condition(NamedTuple):
@@ -177,10 +179,10 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     """
     ensure_checkpoint_dir(statistics.sparkSession)
     names = list(FEATURES)
-    rows = statistics.join(labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label")).dropna(),
-                           F.col(id_col) == F.col("_id"))
-    rows = rows.select((F.col("_label") == 0).cast("int").alias("bad"), (F.pmod(F.xxhash64("_id"), F.lit(3)) > 0).alias("grow"),
-                       F.array(*[feature(n) for n in names]).alias("values")).checkpoint()
+    rows = statistics.select(F.col(id_col).alias("id"), F.array(*[feature(n) for n in names]).alias("values"))
+    rows = rows.join(labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna(), "id")
+    rows = rows.select((F.col("label") == 0).cast("int").alias("bad"), (F.pmod(F.xxhash64("id"), F.lit(3)) > 0).alias("grow"),
+                       "values").checkpoint()
     test = lambda f, at_least, t: F.col("values")[f] >= t if at_least else F.col("values")[f] < t
     rules: list[list[Condition]] = []
     while len(rules) < max_rules:

@@ -101,12 +101,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     windows that differ in one word are taken as equal once in 4 billion.
     """
     results = {"n_words": "long", "n_removed": "long", "kept_text": "string"}
-    rest = [c for c in docs.columns if c not in results]
+    rest = [c for c in docs.columns if c.lower() not in results]
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     parts = max(1, math.ceil(size / chunk_bytes))
+    others = F.struct(*[docs[c] for c in rest if c != text_col])
+    row = docs.select(others.alias("rest")).schema["rest"].dataType.simpleString()
     texts = docs.select(F.pmod(F.xxhash64(id_col, text_col), F.lit(parts)).cast("int").alias("chunk"),
                         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
-                        F.struct(*[docs[c] for c in rest if c != text_col]).alias("rest"))
+                        others.cast(row).alias("rest"))  # the cast lets every column hold nulls, as the results may
 
     def anchors(table: pa.Table) -> pa.Table:
         _, _, hashes, _ = _passages(split_words(table["text"], NOT_SPACE), window, anchor)
@@ -214,7 +216,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sent = by_chunk.cogroup(flags.groupBy("chunk")).applyInArrow(
         passages, "part int, chunk int, keys binary, counts binary, words binary, ids binary")
     found = sent.groupBy("part").applyInArrow(search, "chunk int, keys binary, counts binary, least binary")
-    row = texts.schema["rest"].dataType.simpleString()
     out = by_chunk.cogroup(found.groupBy("chunk")).applyInArrow(
         strip, f"rest {row}, text string, n_words long, n_removed long, kept_text string")
     return out.select(*[F.col("text").alias(c) if c == text_col else F.col("rest")[c].alias(c) for c in rest], *results)

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velozone.llm.columns import unused
 from velozone.llm.words import NOT_SPACE, join_words, split_words
 from velozone.operators.graphs import connected_components
 from velozone.session import ensure_checkpoint_dir
@@ -188,7 +189,7 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     another such row's.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_gone"))
-    unnamed = F.when(F.col(id_col).isNull(), F.xxhash64(text_col))
-    return docs.join(gone, docs[id_col] == F.col("_gone"), "left_anti").withColumn("_unnamed", unnamed) \
-        .dropDuplicates([id_col, "_unnamed"]).drop("_unnamed")
+    gone, unnamed = unused(docs, "gone"), unused(docs, "unnamed")
+    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(gone))
+    return docs.join(dropped, F.col(id_col) == F.col(gone), "left_anti") \
+        .withColumn(unnamed, F.when(F.col(id_col).isNull(), F.xxhash64(text_col))).dropDuplicates([id_col, unnamed]).drop(unnamed)
