@@ -17,9 +17,10 @@ from velozone.session import new_run_dir
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the base rule and the rules learned from the quality labels."""
-    stats = quality.text_statistics(docs)
-    rules = quality.learn_rules(stats.where(~quality.fails_base()), spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return stats.where(~quality.fails_base() & quality.passes_rules(rules)).select(*docs.columns)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    labelled = quality.text_statistics(docs.join(labels, "doc_id", "left_semi"))
+    rules = quality.learn_rules(labelled.where(~quality.fails_base()), labels)
+    return quality.text_statistics(docs).where(~quality.fails_base() & quality.passes_rules(rules)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
