@@ -529,9 +529,10 @@ def bike_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_month_bike_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next month's bike visits per zone, and the last year's as the same model would have forecast them."""
     layers = Layers(spark, tables_dir)
-    last = layers.inputs.bike_rides.select(F.max(bike_file_month("source_file"))).first()[0]
+    month = F.nullif(bike_file_month("source_file"), F.lit(""))
+    first, last = layers.inputs.bike_rides.select(F.min(month), F.max(month)).first()
     totals = st.zone_month_totals(layers.taxi_zone_months, layers.bike_zone_months)
-    history = learn.forecast_features(layers.zones, totals, layers.business_zone_stats, last)
+    history = learn.forecast_features(layers.zones, totals, layers.business_zone_stats, first, last)
     return learn.zone_month_bike_forecast(_stored(spark, history, "forecast"))
 
 
