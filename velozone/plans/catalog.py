@@ -19,6 +19,7 @@ from velozone.operators import planning as plan
 from velozone.operators import quality as qual
 from velozone.operators import geometry as geo
 from velozone.operators import reports as rep
+from velozone.operators import simplify
 from velozone.operators import spatial as sp
 from velozone.operators import statistics as st
 from velozone.operators import visits as vis
@@ -600,6 +601,13 @@ def replace_layer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.replace_layer_table(spark, Layers(spark, tables_dir).taxi_zone_months, path)
 
 
+def simplified_zone_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone map with fewer vertices, each border simplified alike for both of its zones."""
+    layers = Layers(spark, tables_dir)
+    projected = ingest_zones(layers.inputs.zone_shapes).select("zone_id", F.col("rings").alias("geometry"))
+    return simplify.simplified_zone_map(projected, layers.zones)
+
+
 # ---------------------------------------------------------------- coverage
 
 def zone_neighbour_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
