@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from velozone.functions.months import bike_file_month, month_of, parse_local_time, trip_file_month
 from velozone.operators import approx
 from velozone.operators import businesses as biz
+from velozone.operators import communities as com
 from velozone.operators import demand, fleet
 from velozone.operators import graphs
 from velozone.operators import learning as learn
@@ -668,6 +669,13 @@ def next_station_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.next_station_sites(spark, _stored(spark, plan.site_candidates(points, layers.stations), "sites"))
 
 
+def station_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of stations that exchange most rides among themselves, as areas that one crew can keep balanced."""
+    flows = vis.station_od_flows(Layers(spark, tables_dir).bike_station_trips)
+    links = flows.select(F.col("start_id").alias("a"), F.col("end_id").alias("b"), F.col("rides").alias("weight"))
+    return com.communities(links).withColumnRenamed("node", "station_id")
+
+
 # ---------------------------------------------------------------- the bike fleet
 
 def rides_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
