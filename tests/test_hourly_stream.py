@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 
 from velozone.sources.tables import SCHEMAS
-from velozone.streaming.visits import start_hourly_pickups_stream
+from velozone.streaming.visits import read_hourly_pickups, start_hourly_pickups_stream
 
 
 def test_same_hours_with_one_or_eight_files_per_trigger(spark, tmp_dir):
@@ -19,5 +19,7 @@ def test_same_hours_with_one_or_eight_files_per_trigger(spark, tmp_dir):
     for files in (1, 8):
         out = f"{tmp_dir}/out{files}"
         start_hourly_pickups_stream(spark, f"{tmp_dir}/landing", out, f"{tmp_dir}/state{files}", max_files_per_trigger=files).awaitTermination()
-        results.append(sorted(map(str, spark.read.parquet(out).collect())))
+        results.append(sorted(map(str, read_hourly_pickups(spark, out).collect())))
     assert results[0] == results[1] and len(results[0]) > 290
+    # Of 4 * 78 trips, only those in the last day before the latest pickup are in hours still open.
+    assert read_hourly_pickups(spark, f"{tmp_dir}/out1").groupBy().sum("pickups").first()[0] == 4 * 78 - 1

@@ -155,15 +155,15 @@ def test_hourly_pickups_close_hours_after_the_watermark(spark, tmp_dir):
     spark.createDataFrame([row(4, dt.datetime(2019, 1, 3, 12, 0), 10)],
                           SCHEMAS["taxi_zone_rows"]).write.mode("append").parquet(landing)
     sv.start_hourly_pickups_stream(spark, landing, out, ckpt).awaitTermination()
-    # Arrives after its hour closed, so it is dropped; the second row pushes the watermark on.
+    # The first row arrives after its hour closed and still counts there; the second pushes the watermark on.
     spark.createDataFrame([row(5, dt.datetime(2019, 1, 1, 8, 30), 10), row(6, dt.datetime(2019, 1, 5, 0, 0), 10)],
                           SCHEMAS["taxi_zone_rows"]).write.mode("append").parquet(landing)
     sv.start_hourly_pickups_stream(spark, landing, out, ckpt).awaitTermination()
     spark.createDataFrame([row(7, dt.datetime(2019, 1, 8, 0, 0), 10)],
                           SCHEMAS["taxi_zone_rows"]).write.mode("append").parquet(landing)
     sv.start_hourly_pickups_stream(spark, landing, out, ckpt).awaitTermination()
-    got = {(r.zone_id, r.hour_start.hour, r.hour_start.day): r.pickups for r in spark.read.parquet(out).collect()}
-    assert got[(10, 8, 1)] == 2 and got[(11, 9, 1)] == 1
+    got = {(r.zone_id, r.hour_start.hour, r.hour_start.day): r.pickups for r in sv.read_hourly_pickups(spark, out).collect()}
+    assert got[(10, 8, 1)] == 3 and got[(11, 9, 1)] == 1
     assert (10, 12, 3) in got and (10, 0, 5) in got
 
 

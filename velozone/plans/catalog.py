@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from velozone.functions.months import bike_file_month, month_of, parse_local_time, trip_file_month
 from velozone.operators import approx
 from velozone.operators import businesses as biz
+from velozone.operators import catchments as catch
 from velozone.operators import communities as com
 from velozone.operators import demand, fleet
 from velozone.operators import graphs
@@ -669,6 +670,15 @@ def next_station_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.next_station_sites(spark, _stored(spark, plan.site_candidates(points, layers.stations), "sites"))
 
 
+def station_catchments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land and taxi demand nearest to each bike station, to see which have too much to cover."""
+    layers = Layers(spark, tables_dir)
+    projected = ingest_zones(layers.inputs.zone_shapes).select("zone_id", F.col("rings").alias("geometry"))
+    visits = _stored(spark, layers.grid_visits.groupBy("longitude", "latitude").agg(F.sum("visits").alias("visits")), "visited_points")
+    inside = sp.points_in_zones(visits.select("longitude", "latitude"), layers.zones).select("longitude", "latitude").distinct()
+    return catch.station_catchments(layers.stations, projected, visits.join(inside, ["longitude", "latitude"]))
+
+
 def station_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of stations that exchange most rides among themselves, as areas that one crew can keep balanced."""
     flows = vis.station_od_flows(Layers(spark, tables_dir).bike_station_trips)

@@ -22,8 +22,6 @@ from velozone.sinks.tables import decode, replace_partitions
 from velozone.sources.tables import SCHEMAS
 from velozone.sources.trips import TRIP_KEY, bike_trip_columns, distinct_trips
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_trip_stream(spark: SparkSession, table: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of trip rows from Parquet files arriving in ``folder``."""
@@ -112,31 +110,35 @@ def start_trip_landing_stream(spark: SparkSession, zone_folder: str, landed: str
     return _start(trips, lambda batch, batch_id: land_new_trips(batch, batch_id, landed), checkpoint, available_now)
 
 
-def start_hourly_pickups_stream(spark: SparkSession, zone_folder: str, out: str, checkpoint: str,
-                                watermark: str = "1 day", max_files_per_trigger: int | None = None,
+def start_hourly_pickups_stream(spark: SparkSession, zone_folder: str, result_root: str, checkpoint: str,
+                                max_files_per_trigger: int | None = None,
                                 available_now: bool = True) -> StreamingQuery:
-    """Pickups per known zone and event-time hour; an hour is emitted once the watermark passes it.
+    """Keep pickups per known zone and event-time hour current as zone-era files arrive, in any order.
 
-    Files are expected month by month.  Pickups outside their file's month are
-    dropped, except in the stretch of ``watermark`` before it, so the result
-    does not depend on how many files a trigger takes.  Repeated deliveries
-    inside the watermark count once.
+    Every pickup counts in its own hour, however late its file comes; see
+    :func:`read_hourly_pickups` for when an hour counts as closed.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    rows = read_trip_stream(spark, "taxi_zone_rows", zone_folder, max_files_per_trigger)
-    month = F.to_timestamp(F.concat(trip_file_month("source_file"), F.lit("-01")), "yyyy-MM-dd")
-    trips = rows.where(F.col("pickup_datetime").isNotNull()
-                       & F.col("pu_location_id").between(KNOWN_ZONE_MIN, KNOWN_ZONE_MAX)) \
-        .select("source_file", "line_no", F.col("pickup_datetime").cast("timestamp").alias("ts"),
-                F.col("pu_location_id").alias("zone_id")) \
-        .where((F.col("ts") >= month - F.expr(f"INTERVAL {watermark}")) & (F.col("ts") < F.add_months(month, 1))) \
-        .withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["source_file", "line_no"])
-    hourly = trips.groupBy(F.window("ts", "1 hour"), "zone_id").agg(F.count(F.lit(1)).alias("pickups")) \
-        .select("zone_id", F.col("window.start").alias("hour_start"), "pickups")
-    writer = hourly.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint) \
-        .outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    trips = read_trip_stream(spark, "taxi_zone_rows", zone_folder, max_files_per_trigger).select(
+        "source_file", "line_no", trip_file_month("source_file").alias("month"),
+        F.col("pu_location_id").alias("zone_id"), "pickup_datetime")
+
+    def count(new: DataFrame) -> DataFrame:
+        known = new.where(F.col("pickup_datetime").isNotNull() & F.col("zone_id").between(KNOWN_ZONE_MIN, KNOWN_ZONE_MAX))
+        return known.groupBy("zone_id", F.date_trunc("hour", "pickup_datetime").alias("hour_start")) \
+            .agg(F.count(F.lit(1)).alias("visits"), F.max("pickup_datetime").alias("latest"))
+
+    return _start(trips, _count_new_trips(result_root, count), checkpoint, available_now)
+
+
+def read_hourly_pickups(spark: SparkSession, result_root: str, watermark: str = "1 day") -> DataFrame:
+    """Pickups of every closed hour: one that ended at least ``watermark`` before the latest pickup seen.
+
+    A late pickup raises the count of its closed hour.
+    """
+    counts = spark.read.parquet(f"{result_root}/visits")
+    latest = counts.agg((F.max("latest") - F.expr(f"INTERVAL {watermark}") - F.expr("INTERVAL 1 hour")).alias("last_closed"))
+    return counts.groupBy("zone_id", "hour_start").agg(F.sum("visits").alias("pickups")) \
+        .join(F.broadcast(latest), F.col("hour_start") <= F.col("last_closed")).select("zone_id", "hour_start", "pickups")
 
 
 def read_count_table(spark: SparkSession, result_root: str) -> DataFrame:
