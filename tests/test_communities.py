@@ -82,6 +82,17 @@ def test_made_up_graphs(spark):
     assert communities(spark.createDataFrame([(1, 1, 5)], "a int, b int, weight long")).collect() == []
 
 
+def test_no_table_passes_through_the_driver(spark):
+    links = spark.createDataFrame([(i, j, 9 if i % 2 == j % 2 else 1) for i in range(6) for j in range(i)], "a int, b int, weight long")
+    most = spark.conf.get("spark.sql.maxBroadcastTableSize")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast now fails
+    try:
+        got = {r["node"]: r["community"] for r in communities(links).collect()}
+    finally:
+        spark.conf.set("spark.sql.maxBroadcastTableSize", most)
+    assert got == {i: i % 2 for i in range(6)}
+
+
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
 def test_stations(spark, request, which):
     tables = request.getfixturevalue(which)

@@ -24,16 +24,22 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _meet(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """``left`` joined with ``right`` by sorting both: a side that is small enough to be broadcast would pass
+    through the driver, and in every round again."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _moves(links: DataFrame, state: DataFrame, m: float) -> DataFrame:
     """Each node with the group it would gain most by joining (null: one of its own) and that gain.
 
     ``worth`` is what a node adds to the modularity by being in a group.
     """
     totals = state.groupBy("grp").agg(F.sum("k").alias("total"))
-    near = links.join(state.select(F.col("node").alias("other"), "grp"), "other").select("node", "grp", "w")
+    near = _meet(links, state.select(F.col("node").alias("other"), "grp"), "other").select("node", "grp", "w")
     options = near.unionByName(state.select("node", "grp", F.lit(0).cast("long").alias("w"))) \
-        .groupBy("node", "grp").agg(F.sum("w").alias("w")).join(totals, "grp") \
-        .join(state.select("node", "k", F.col("grp").alias("own")), "node")
+        .groupBy("node", "grp").agg(F.sum("w").alias("w"))
+    options = _meet(_meet(options, totals, "grp"), state.select("node", "k", F.col("grp").alias("own")), "node")
     rest = F.col("total") - F.when(F.col("grp") == F.col("own"), F.col("k")).otherwise(0)
     options = options.withColumn("worth", F.col("w") / m - F.col("k") * rest / (2.0 * m * m))
     best = options.groupBy("node").agg(
@@ -48,8 +54,8 @@ def _apart(wanted: DataFrame) -> DataFrame:
     rank = F.struct("gain", "node")
     ends = wanted.select("node", F.explode(F.array_compact(F.array("grp", "target"))).alias("end"), rank.alias("rank"))
     top = ends.groupBy("end").agg(F.max("rank").alias("top"))
-    beaten = ends.join(top, "end").where(F.col("rank") < F.col("top")).select("node").distinct()
-    return wanted.join(beaten, "node", "left_anti")
+    beaten = _meet(ends, top, "end").where(F.col("rank") < F.col("top")).select("node").distinct()
+    return _meet(wanted, beaten, "node", "left_anti")
 
 
 def _settle(links: DataFrame, state: DataFrame, m: float, level: str, idle: float = 1.0) -> tuple[DataFrame, bool]:
@@ -70,7 +76,7 @@ def _settle(links: DataFrame, state: DataFrame, m: float, level: str, idle: floa
         going = wanted.where(F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0) if bold else _apart(wanted)
         own = F.concat(F.lit(f"{level}.{turn}."), F.col("node").cast("string"))
         going = going.select("node", F.coalesce("target", own).alias("new"))
-        state = moves.join(going, "node", "left").select("node", "k", F.coalesce("new", "grp").alias("grp"))
+        state = _meet(moves, going, "node", "left").select("node", "k", F.coalesce("new", "grp").alias("grp"))
 
 
 def communities(links: DataFrame) -> DataFrame:
@@ -91,21 +97,21 @@ def communities(links: DataFrame) -> DataFrame:
     while m:
         level += 1
         state, _ = _settle(both, state, m, f"n{level}", 0.95)
-        group = state.select("node", "grp")
-        between = _stored(both.join(group, "node").join(group.select(F.col("node").alias("other"), F.col("grp").alias("to")), "other") \
+        there = state.select(F.col("node").alias("other"), F.col("grp").alias("to"))
+        between = _stored(_meet(_meet(both, state.select("node", "grp"), "node"), there, "other") \
             .where(F.col("grp") != F.col("to")).groupBy(F.col("grp").alias("node"), F.col("to").alias("other")) \
             .agg(F.sum("w").alias("w")))
         whole = state.groupBy(F.col("grp").alias("node")).agg(F.sum("k").alias("k")).withColumn("grp", F.col("node"))
         merged, moved = _settle(between, whole, m, f"g{level}", 0.95)
         if not moved:
             break
-        state = state.join(merged.select(F.col("node").alias("grp"), F.col("grp").alias("new")), "grp") \
+        state = _meet(state, merged.select(F.col("node").alias("grp"), F.col("grp").alias("new")), "grp") \
             .select("node", "k", F.col("new").alias("grp"))
     state = _settle(both, state, m, "end")[0] if m else state
     names = state.groupBy("grp").agg(F.min("node").alias("community"), F.count(F.lit(1)).alias("size"))
-    named = _stored(state.join(names, "grp").select("node", "k", "community", "size"))
-    inner = both.join(named.select("node", "community"), "node") \
-        .join(named.select(F.col("node").alias("other"), F.col("community").alias("theirs")), "other") \
+    named = _stored(_meet(state, names, "grp").select("node", "k", "community", "size"))
+    theirs = named.select(F.col("node").alias("other"), F.col("community").alias("theirs"))
+    inner = _meet(_meet(both, named.select("node", "community"), "node"), theirs, "other") \
         .where(F.col("community") == F.col("theirs")).groupBy("node").agg(F.sum("w").alias("inner"))
-    return named.join(inner, "node", "left").select(
+    return _meet(named, inner, "node", "left").select(
         "node", "community", "size", (F.coalesce("inner", F.lit(0)) / F.col("k")).alias("inner_share"))
