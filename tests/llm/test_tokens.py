@@ -3,11 +3,12 @@ import random
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from velozone.llm.packing import pack_documents
-from velozone.llm.tokens import PIECES, count_tokens, whole_tokens
+from velozone.llm.tokens import PIECES, _Ids, count_tokens, whole_tokens
 
 SCHEMA = "doc_id long, text string, ids string"
 
@@ -73,3 +74,18 @@ def test_packing_gives_back_every_token(frame, folder, spark, name):
         assert np.frombuffer(b"".join(own["ids"]), "<u4").tolist() == ids, repr(text)
         assert (own["doc_tokens"] == len(ids)).all() and (own["start"] == own["length"].cumsum() - own["length"]).all()
     assert pack_documents(spark.createDataFrame([], SCHEMA), path).count() == 0
+
+
+def test_repeated_words_are_looked_up_once(folder):
+    known, seen = _Ids(open(os.path.join(folder, "word_bpe_49k.json")).read()), []
+
+    class Counted(dict):
+        def __getitem__(self, piece):
+            seen.append(piece)
+            return pieces[piece]
+
+    pieces, known.pieces = known.pieces, Counted()
+    texts = ["The cat's tail, the cat\n" * 500, "", "the tail," * 2]
+    ids = known.of_texts(pa.array(texts, pa.large_string())).to_pylist()
+    assert ids == [known.work_out(t) for t in texts]
+    assert 0 < len(seen) < 30

@@ -6,24 +6,28 @@ import json
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from struct import pack
 from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from velozone.llm.words import text_bytes
-
 #: How byte-level tokenizers cut a text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Visible characters up to U+024F, which no normal form changes.
-_LATIN = regex.compile(r"[!-~\u00A1-\u024F]+")
+#: Texts of visible characters up to U+024F, which no normal form changes.
+_LATIN = r"^[!-~\x{A1}-\x{24F}]*$"
+#: Stands for a line break among token ids; no token has it.
+_BREAK = 0xFFFFFFFF
 #: Bytes that one memory of encoded texts may take in a Python worker.
 CACHE_BYTES = 120_000_000
+#: Bytes of text that are encoded together.
+SLICE_BYTES = 16_000_000
 
 
 def _byte_letters() -> list[str]:
@@ -121,7 +125,7 @@ def count_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
 
 
 class _Pieces(TextCache):
-    """Token ids of single pieces of text, merged by the tokenizer's model."""
+    """Token ids of single pieces of text, merged by the tokenizer's model; ``_BREAK`` for a line break."""
 
     def __init__(self, model):
         super().__init__()
@@ -129,17 +133,18 @@ class _Pieces(TextCache):
 
     def work_out(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+        ids = [_BREAK] if piece == "\n" else [t.id for t in self.model.tokenize(letters)]
+        return pack(f"<{len(ids)}I", *ids)
 
 
 def _word_pattern(definition: str) -> regex.Pattern | None:
-    """How a lower-casing tokenizer finds the pieces of a text, if it does it by one pattern alone."""
+    """How a lower-casing tokenizer finds the pieces of a text, if it does it by one pattern alone; line breaks are found too."""
     parts = json.loads(definition)
     normal = [n["type"] for n in (parts["normalizer"] or {}).get("normalizers", [])]
     cuts = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
     if normal == ["NFC", "Replace", "Lowercase"] and [c["type"] for c in cuts] == ["Split", "ByteLevel"] \
             and cuts[0]["behavior"] == "Removed" and cuts[0]["invert"] and not cuts[1]["use_regex"]:
-        return regex.compile(cuts[0]["pattern"]["Regex"])
+        return regex.compile(r"\n|" + cuts[0]["pattern"]["Regex"])
     return None
 
 
@@ -149,20 +154,43 @@ class _Ids(TextCache):
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.splits = self.encode("of the\n\t rest") == self.encode("of") + self.encode("the") + self.encode("rest")
+        self.splits = self.work_out("of the\n\t rest") == b"".join(map(self.work_out, ["of", "the", "rest"]))
         self.pattern, self.pieces = _word_pattern(definition), _Pieces(self.tokenizer.model)
-        self.special = regex.compile("|".join(regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
-
-    def work_out(self, stretch: bytes) -> bytes:
-        """Encode a new stretch: a plain Latin one by its pieces, any other by the whole tokenizer."""
-        text = stretch.decode()
-        if self.pattern and _LATIN.fullmatch(text) and not self.special.search(text):
-            return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text.lower())))
-        return self.encode(text)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def encode(self, text: str) -> bytes:
+    def work_out(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def of_texts(self, texts: pa.Array) -> pa.Array:
+        """Ids of whole texts.  If white space always parts tokens, each different stretch between is encoded once."""
+        if not self.splits:
+            return pa.array(map(self.work_out, texts.to_pylist()), pa.large_binary())
+        lists = pc.ascii_split_whitespace(texts)
+        stretches = lists.flatten().dictionary_encode()
+        ids = self.of_stretches(stretches.dictionary).take(stretches.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.asarray(lists.offsets)]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), ids.buffers()[2]])
+
+    def of_stretches(self, stretches: pa.Array) -> pa.Array:
+        """Plain Latin stretches are encoded by their pieces, any others by the whole tokenizer."""
+        plain = np.zeros(len(stretches), bool)
+        if self.pattern:
+            plain = np.asarray(pc.match_substring_regex(stretches, _LATIN))
+            for content in self.special:
+                plain = plain & ~np.asarray(pc.match_substring(stretches, content))
+        latin = self.of_latin(stretches.filter(pa.array(plain)))
+        others = pa.array(map(self.__getitem__, stretches.filter(pa.array(~plain)).to_pylist()), pa.large_binary())
+        place = np.where(plain, np.cumsum(plain) - 1, len(latin) + np.cumsum(~plain) - 1)
+        return pa.concat_arrays([latin, others]).take(pa.array(place))
+
+    def of_latin(self, stretches: pa.Array) -> pa.Array:
+        """All stretches are cut into pieces as the lines of one text."""
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(stretches)], stretches), pa.scalar("\n", pa.large_string()))[0].as_py() + "\n"
+        ids = np.frombuffer(b"".join(map(self.pieces.__getitem__, self.pattern.findall(lines.lower()))), "<u4")
+        breaks = np.flatnonzero(ids == _BREAK)[:len(stretches)]
+        ends = 4 * np.append(0, breaks - np.arange(len(breaks)))
+        return pa.Array.from_buffers(pa.large_binary(), len(stretches), [None, pa.py_buffer(ends), pa.py_buffer(ids[ids != _BREAK])])
+
 
 @lru_cache(maxsize=1)
 def _known_ids(definition: str) -> _Ids:
@@ -175,27 +203,23 @@ def token_ids(docs: DataFrame, path: str, end_id: int, id_col: str = "doc_id", t
 
     ``ids``: 32-bit little-endian numbers.  ``part``: the partition that the
     row was read in; ``before``: tokens of earlier rows in it.  If white space
-    always parts tokens and is dropped, each stretch between is encoded once
-    per task and looked up from then on.
+    always parts tokens and is dropped, each different stretch between is
+    encoded once for about ``SLICE_BYTES`` of text.
     """
-    definition, end = Path(path).read_text(), np.array([end_id], "<u4").tobytes()
+    definition = Path(path).read_text()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, part, before = _known_ids(definition), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                rows = batch.slice(at, 200)
-                data, offsets = text_bytes(rows.column(1))
-                data = data.tobytes()
-                texts = [data[a:b] for a, b in zip(offsets, offsets[1:])]
-                if known.splits:
-                    ids = [b"".join(map(known.__getitem__, t.split())) + end for t in texts]
-                else:
-                    ids = [known.encode(t.decode()) + end for t in texts]
-                sizes = np.array([len(i) // 4 for i in ids])
+            step = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
+            for at in range(0, len(batch), step):
+                rows = batch.slice(at, step)
+                ids = known.of_texts(rows.column(1).cast(pa.large_string()).fill_null(""))
+                closed = pc.binary_join_element_wise(ids, pa.scalar(pack("<I", end_id), pa.large_binary()), pa.scalar(b"", pa.large_binary()))
+                sizes = np.asarray(pc.binary_length(closed)) // 4
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.repeat(pa.scalar(part, pa.int32()), len(rows)),
-                     pa.array(before + np.cumsum(sizes) - sizes), pa.array(sizes), pa.array(ids, pa.binary())],
+                     pa.array(before + np.cumsum(sizes) - sizes), pa.array(sizes), closed.cast(pa.binary())],
                     ["doc_id", "part", "before", "n_tokens", "ids"])
                 before += int(sizes.sum())
 
